@@ -89,13 +89,15 @@ def roc_auc(
     random positive scores above a random negative, ties counting one half.
     Null when either class is empty.
 
-    Rows collapse to distinct scores; quantile cut points (a scalar subquery of
-    ``buckets - 1`` values) split the score range into ordered buckets, each
+    Rows collapse to distinct scores; ``buckets - 1`` quantile cut points (a
+    list bounded by the parameter, not by the data) split the score range into
+    ordered buckets, each
     bucket computes its running negative count in its own task, and per-bucket
     offsets (one row per bucket) complete the global running count."""
     counts = _score_counts(scored, positive, label, score)
     fractions = [i / buckets for i in range(1, buckets)]
-    cuts = counts.select(F.percentile_approx("s", fractions, 10_000)).scalar()
+    cut_values = counts.select(F.percentile_approx("s", fractions, 10_000)).first()[0] or []
+    cuts = F.array(*[F.lit(float(c)) for c in sorted(set(cut_values))]).cast("array<double>")
     bucketed = counts.withColumn("bucket", F.size(F.filter(cuts, lambda c: c < F.col("s"))))
     within = Window.partitionBy("bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     bucketed = bucketed.withColumn("below", F.coalesce(F.sum("n").over(within), F.lit(0)))
