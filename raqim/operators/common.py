@@ -51,3 +51,16 @@ def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> Da
 def count_where(condition: Column) -> Column:
     """Number of rows where ``condition`` holds, as a long."""
     return F.count(F.when(condition, F.lit(1)))
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Hash-partition ``df`` across all cores when it arrives in fewer
+    partitions than the cluster has (a small file read as one or two splits).
+
+    Regular-expression work is CPU-bound, so an under-split input would run
+    on a few cores.  Large inputs already have many splits and pass through
+    unchanged, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)

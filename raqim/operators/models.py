@@ -23,6 +23,13 @@ from raqim.operators.vectorize import NUM_FEATURES, feature_pipeline
 DETECTORS = ("logistic", "forest", "svm")
 SEED = 42
 
+# Rows per task when fitting.  Gradient-based fits run one distributed pass per
+# optimiser step, so their tasks should be large enough to outweigh per-task
+# overhead; tree fits do much more work per pass and gain from more tasks.
+LINEAR_ROWS_PER_TASK = 50_000
+TREE_ROWS_PER_TASK = 1_000
+LINEAR = ("logistic", "svm")
+
 
 def label_index(train: DataFrame) -> DataFrame:
     """``label, records, label_index``: labels numbered 0, 1, ... by falling
@@ -73,9 +80,18 @@ def fit_detectors(
     )
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        rows = features.count()
+        have = features.rdd.getNumPartitions()
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        if any(k not in LINEAR for k in kinds) and have < cores and rows > TREE_ROWS_PER_TASK * have:
+            features.unpersist()
+            wide = min(cores, -(-rows // TREE_ROWS_PER_TASK))
+            features = features.repartition(wide).persist(StorageLevel.MEMORY_AND_DISK)
+            have = wide
+        narrow = features.coalesce(max(1, min(have, -(-rows // LINEAR_ROWS_PER_TASK))))
         models = {}
         for kind in kinds:
-            fitted = classifier(kind, seed).fit(features)
+            fitted = classifier(kind, seed).fit(narrow if kind in LINEAR else features)
             naming = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
             models[kind] = PipelineModel(stages=[*features_model.stages, fitted, naming])
         return models

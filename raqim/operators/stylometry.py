@@ -16,13 +16,17 @@ from raqim.operators.common import with_all_labels
 
 
 def _explode_matches(corpus: DataFrame, matches: Column, item: str, count: str | None) -> DataFrame:
-    cols = [F.col("doc_id"), F.col("label"), matches.alias("_m")]
-    df = corpus.select(*cols)
+    """One row per match with its position (and the document's match count).
+
+    The outer generator plus a null filter keeps the optimiser from inferring a
+    ``size(matches) > 0`` pre-filter, which would evaluate the regular
+    expression a second time below the generator."""
+    df = corpus.select(F.col("doc_id"), F.col("label"), matches.alias("_m"))
     if count is not None:
         df = df.withColumn(count, F.size("_m"))
     exploded = df.select(
-        "doc_id", "label", *([count] if count else []), F.posexplode("_m").alias("position", item)
-    )
+        "doc_id", "label", *([count] if count else []), F.posexplode_outer("_m").alias("position", item)
+    ).filter(F.col(item).isNotNull())
     order = ["doc_id", "label", "position"] + ([count] if count else []) + [item]
     return exploded.select(*order)
 

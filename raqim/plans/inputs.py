@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raqim.functions.patterns import WHITE_SPACE_CHARS
 from raqim.operators import corpus as corpus_ops
+from raqim.operators.common import spread
 from raqim.sources.tables import read_table
 
 LABELED_TEXTS = "labeled_texts"
@@ -15,7 +16,8 @@ MORPH_LEXICON = "morph_lexicon"
 
 
 def labeled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, LABELED_TEXTS).select("doc_id", "label", "text")
+    """The labelled corpus, spread over every core when its files give few splits."""
+    return spread(read_table(spark, data_dir, LABELED_TEXTS).select("doc_id", "label", "text"), "doc_id")
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
