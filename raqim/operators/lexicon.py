@@ -40,6 +40,17 @@ def lexicon_flags(lexicon: DataFrame) -> DataFrame:
     )
 
 
+def token_analyses(lexicon: DataFrame) -> DataFrame:
+    """One row per lexicon token summarising its analyses: ``token, analyses,
+    is_verb, is_entity, lemmas`` (distinct non-null lemmas, sorted)."""
+    return lexicon.groupBy("token").agg(
+        F.count(F.lit(1)).alias("analyses"),
+        F.coalesce(F.max(has_tag(VERB)), F.lit(False)).alias("is_verb"),
+        F.coalesce(F.max(has_tag(PROPER_NOUN)), F.lit(False)).alias("is_entity"),
+        F.array_sort(F.collect_set("lemma")).alias("lemmas"),
+    )
+
+
 def token_occurrences(corpus: DataFrame) -> DataFrame:
     """Every token occurrence: ``doc_id, label, position, token``."""
     return corpus.select("doc_id", "label", F.posexplode(tokens("text")).alias("position", "token"))
@@ -227,3 +238,23 @@ def lexicon_coverage(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
     full = with_all_labels(corpus.sparkSession, sums, ["tokens", "known", "verbs", "entities"])
     coverage = F.when(F.col("tokens") == 0, F.lit(0.0)).otherwise(F.col("known") / F.col("tokens"))
     return full.select("label", "tokens", "known", "verbs", "entities", coverage.alias("coverage"))
+
+
+def word_analysis(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Every token occurrence with its analysis: ``doc_id, label, position,
+    token, known, analyses, is_verb, is_entity, lemmas``.  Each word is looked
+    up on its own, as a per-word analyser does; unknown words get
+    ``known = false``, zero analyses and no tags."""
+    per_token = bounded_broadcast(token_analyses(lexicon))
+    occ = token_occurrences(corpus).join(per_token, "token", "left")
+    return occ.select(
+        "doc_id",
+        "label",
+        "position",
+        "token",
+        F.col("analyses").isNotNull().alias("known"),
+        F.coalesce("analyses", F.lit(0)).alias("analyses"),
+        F.coalesce("is_verb", F.lit(False)).alias("is_verb"),
+        F.coalesce("is_entity", F.lit(False)).alias("is_entity"),
+        F.coalesce("lemmas", F.array().cast("array<string>")).alias("lemmas"),
+    )

@@ -10,7 +10,7 @@ from raqim.functions.text import ratio_half_up
 from raqim.operators import lexicon as lex
 from raqim.operators import stylometry as sty
 from raqim.operators.common import with_all_labels
-from raqim.plans.inputs import SQL_CLEAN, SQL_SPACE, SQL_TOKENS, clean, lexicon
+from raqim.plans.inputs import SQL_CLEAN, SQL_SPACE, SQL_TOKENS, clean, lexicon, lexicon_with_lemmas
 from raqim.session import work_dir
 
 _LABELS_SQL = "(VALUES ('ai'), ('human')) l(label)"
@@ -246,3 +246,21 @@ def summary_by_label(profile_df: DataFrame) -> DataFrame:
 
 def style_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_by_label(profile(clean(spark, data_dir), lexicon(spark, data_dir)))
+
+
+def morphological_verb_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the clean corpus with its lexicon analysis: whether it is
+    known, how many analyses it has, its verb and proper-noun tags and lemmas."""
+    return lex.word_analysis(clean(spark, data_dir), lexicon_with_lemmas(spark, data_dir))
+
+
+MORPHOLOGICAL_VERB_ANALYSIS_SQL = (
+    "SELECT t.doc_id, t.label, CAST(t.position AS INTEGER) AS position, t.token, a.token IS NOT NULL AS known, "
+    "CAST(coalesce(a.analyses, 0) AS BIGINT) AS analyses, coalesce(a.is_verb, false) AS is_verb, "
+    "coalesce(a.is_entity, false) AS is_entity, coalesce(a.lemmas, []) AS lemmas "
+    f"FROM ({SQL_TOKENS}) t LEFT JOIN (SELECT token, count(*) AS analyses, "
+    "bool_or(coalesce(pos IN ('verb', 'VERB'), false)) AS is_verb, "
+    "bool_or(coalesce(pos IN ('noun_prop', 'NOUN_PROP'), false)) AS is_entity, "
+    "list_sort(list_distinct(list(lemma) FILTER (WHERE lemma IS NOT NULL))) AS lemmas "
+    "FROM morph_lexicon GROUP BY token) a ON a.token = t.token"
+)

@@ -76,3 +76,17 @@ def test_verb_vocabulary_first_document(spark):
     corpus, lexicon = _frames(spark)
     got = sorted(tuple(r) for r in lex.verb_vocabulary(corpus, lexicon).collect())
     assert got == [("ai", 3, "Mark"), ("ai", 3, "ran")]
+
+
+def test_word_analysis(spark):
+    corpus = corpus_frame(spark, [(1, "ai", "Mark ran far")])
+    lexicon = spark.createDataFrame(
+        [("Mark", "verb", "mark"), ("Mark", "noun_prop", None), ("ran", "VERB", "run"), ("ran", "noun", "ran")],
+        "token string, pos string, lemma string",
+    )
+    got = [tuple(r) for r in lex.word_analysis(corpus, lexicon).orderBy("position").collect()]
+    assert got == [
+        (1, "ai", 0, "Mark", True, 2, True, True, ["mark"]),
+        (1, "ai", 1, "ran", True, 2, True, False, ["ran", "run"]),
+        (1, "ai", 2, "far", False, 0, False, False, []),
+    ]
