@@ -20,8 +20,10 @@ def clean_corpus(df: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     text that is only white space inside its quotes is kept."""
     label = strip_space("label")
     text = clean_text("text")
+    present = F.col("label").isNotNull() & F.col("text").isNotNull()
     return (
-        df.select("doc_id", label.alias("label"), text.alias("text"))
+        df.filter(present)
+        .select("doc_id", label.alias("label"), text.alias("text"))
         .filter(F.col("label").isin(*labels) & F.col("text").isNotNull() & (F.col("text") != ""))
     )
 

@@ -79,24 +79,30 @@ def verbs(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def document_tag_stats(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per clean document: ``doc_id, label, verbs, total_entities,
-    unique_entities``; documents without tagged tokens get zeros.
-
-    Tagged occurrences and one marker row per document are unioned and grouped
-    once by document, so there is no join back to the corpus."""
-    flags = lexicon_flags(lexicon).filter(F.col("is_verb") | F.col("is_entity"))
-    tagged = token_occurrences(corpus).join(bounded_broadcast(flags), "token").select(
-        "doc_id", "label", "token", "is_verb", "is_entity"
+def document_tag_stats(corpus: DataFrame, lexicon: DataFrame, carry: dict | None = None) -> DataFrame:
+    """Per clean document: ``doc_id, label, tokens, verbs, total_entities,
+    unique_entities`` plus any ``carry`` columns (per-document expressions over
+    ``text``); documents without tagged tokens get zeros.
+
+    One projection tokenises each text once; a generator emits a marker row
+    (null token) followed by the document's tokens; a broadcast lookup flags
+    verbs and entities; only markers and tagged tokens go through the single
+    exchange, grouped by document.  No second scan and no join back."""
+    carry = carry or {}
+    base = corpus.select(
+        "doc_id", "label", tokens("text").alias("_toks"), *[expr.alias(name) for name, expr in carry.items()]
     )
-    markers = corpus.select(
-        "doc_id",
-        "label",
-        F.lit(None).cast("string").alias("token"),
-        F.lit(False).alias("is_verb"),
-        F.lit(False).alias("is_entity"),
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.col("_toks"))
+    rows = base.select(
+        "doc_id", "label", F.size("_toks").alias("tokens"), *carry, F.explode(marked).alias("token")
+    )
+    flags = bounded_broadcast(lexicon_flags(lexicon).filter(F.col("is_verb") | F.col("is_entity")))
+    tagged = rows.join(flags, "token", "left").filter(
+        F.col("token").isNull() | F.coalesce(F.col("is_verb") | F.col("is_entity"), F.lit(False))
     )
-    return tagged.unionByName(markers).groupBy("doc_id", "label").agg(
+    return tagged.groupBy("doc_id", "label").agg(
+        F.max("tokens").alias("tokens"),
+        *[F.max(name).alias(name) for name in carry],
         count_where(F.col("is_verb")).alias("verbs"),
         count_where(F.col("is_entity")).alias("total_entities"),
         F.size(F.collect_set(F.when(F.col("is_entity"), F.col("token")))).cast("long").alias("unique_entities"),

@@ -136,18 +136,30 @@ def rounded(col: Column, places: int = 4) -> Column:
 
 def summary_row(scored: DataFrame, positive: str, name: str | None = None) -> DataFrame:
     """One row of test metrics: ``[model,] test_rows, accuracy, f1, roc_auc``
-    (four places) and ``tp, fp, fn, tn`` for ``positive``.  Each figure is a
-    scalar subquery over the scored table."""
-    cells = confusion_counts(scored, positive)
+    (four places) and ``tp, fp, fn, tn`` for ``positive``.
+
+    Counts, accuracy and the confusion cells come from one aggregation read
+    through a single scalar subquery; F1 and the ROC area add their own small
+    aggregations.  Pass a materialised scored table (written or persisted), as
+    each figure reads it."""
+    actual_pos = F.col("label") == positive
+    pred_pos = F.col("predicted_label") == positive
+    base = scored.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg((F.col("label") == F.col("predicted_label")).cast("double")).alias("accuracy"),
+            count_where(actual_pos & pred_pos).alias("tp"),
+            count_where(~actual_pos & pred_pos).alias("fp"),
+            count_where(actual_pos & ~pred_pos).alias("fn"),
+            count_where(~actual_pos & ~pred_pos).alias("tn"),
+        )
+    ).scalar()
     cols = [] if name is None else [F.lit(name).alias("model")]
     cols += [
-        scored.select(F.count(F.lit(1))).scalar().alias("test_rows"),
-        rounded(accuracy(scored).scalar()).alias("accuracy"),
+        base.getField("rows").alias("test_rows"),
+        rounded(base.getField("accuracy")).alias("accuracy"),
         rounded(weighted_f1(scored).scalar()).alias("f1"),
         rounded(roc_auc(scored, positive).scalar()).alias("roc_auc"),
-        cells.select("tp").scalar().alias("tp"),
-        cells.select("fp").scalar().alias("fp"),
-        cells.select("fn").scalar().alias("fn"),
-        cells.select("tn").scalar().alias("tn"),
+        *[base.getField(c).alias(c) for c in ("tp", "fp", "fn", "tn")],
     ]
     return scored.sparkSession.range(1).select(*cols)

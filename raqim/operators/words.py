@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from raqim.functions.text import bigrams, tokens
 from raqim.operators.common import LABELS, with_all_labels
+from raqim.session import work_dir
 
 
 def word_counts(corpus: DataFrame, by_label: bool = False) -> DataFrame:
@@ -51,18 +52,22 @@ def _misra_gries(counters: int):
     counters; whenever more than ``counters`` words are held, all counts drop
     by the (counters+1)-th largest count and non-positive ones go.  Every
     decrement of d removes at least d*(counters+1) from the total, so a word's
-    count is under-estimated by at most n/(counters+1) for n words seen."""
+    count is under-estimated by at most n/(counters+1) for n words seen.  The
+    partition's word total n travels as one extra row with a null word."""
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = pd.Series(dtype="int64")
+        seen = 0
         for batch in batches:
             if batch.empty:
                 continue
+            seen += len(batch)
             held = held.add(batch["word"].value_counts(), fill_value=0).astype("int64")
             if len(held) > counters:
                 cut = held.nlargest(counters + 1).iloc[-1]
                 held = held[held > cut] - cut
-        yield pd.DataFrame({"word": held.index.astype(object), "count": held.to_numpy(dtype="int64")})
+        words = [*held.index.astype(object), None]
+        yield pd.DataFrame({"word": words, "count": [*held.to_numpy(dtype="int64"), seen]})
 
     return summarise
 
@@ -71,16 +76,21 @@ def heavy_hitters(corpus: DataFrame, phi: float = 0.001, epsilon: float = 0.0001
     """Words whose count is at least ``phi`` of all tokens, with estimates
     within ``epsilon`` of the total, from summaries of bounded size.
 
-    Each task keeps at most ceil(1/epsilon) counters; the summaries are summed
-    by word (the under-estimates add up to at most epsilon*N), and a word is
-    reported when its estimate reaches (phi - epsilon)*N.  Every true heavy
-    hitter is reported, and no word below (phi - epsilon)*N."""
+    Each task keeps at most ceil(1/epsilon) counters and reports its token
+    total; the summaries are summed by word (the under-estimates add up to at
+    most epsilon*N) in a small written table, and a word is reported when
+    its estimate reaches (phi - epsilon)*N.  Every true heavy hitter is
+    reported, and no word below (phi - epsilon)*N.  The corpus is tokenised
+    once."""
+    spark = corpus.sparkSession
     counters = int(-(-1 // epsilon))
     words = corpus.select(F.explode(tokens("text")).alias("word"))
-    total = corpus.select(F.sum(F.size(tokens("text"))).cast("double")).scalar()
     summaries = words.mapInPandas(_misra_gries(counters), "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").cast("double").alias("estimated_count"))
-    return merged.filter(F.col("estimated_count") >= F.lit(phi - epsilon) * total)
+    path = work_dir(spark, "word-summaries")
+    summaries.groupBy("word").agg(F.sum("count").cast("double").alias("estimated_count")).write.parquet(path)
+    merged = spark.read.parquet(path)
+    total = merged.filter(F.col("word").isNull()).select(F.coalesce(F.max("estimated_count"), F.lit(0.0))).scalar()
+    return merged.filter(F.col("word").isNotNull() & (F.col("estimated_count") >= F.lit(phi - epsilon) * total))
 
 
 def approx_distinct_words(corpus: DataFrame, rsd: float = 0.01, labels: Sequence[str] = LABELS) -> DataFrame:

@@ -223,10 +223,12 @@ def rate_by_origin(scored: DataFrame, machine_label: str = "ai") -> DataFrame:
 def raw_metrics(labeled: DataFrame) -> DataFrame:
     """Split labelled raw records by text hash, fit the SVM on the train part
     and report its test metrics in one row."""
+    spark = labeled.sparkSession
     split_df = corpus_ops.split_corpus(labeled)
     model = mdl.fit_detector(split_df.filter(F.col("split") == "train"), "svm")
-    scored = mdl.predict(model, split_df.filter(F.col("split") == "test"), keep=("label",))
-    return metrics.summary_row(scored, mdl.class_labels(model)[1])
+    staged = work_dir(spark, "raw-test-scores")
+    mdl.predict(model, split_df.filter(F.col("split") == "test"), keep=("label",)).write.mode("overwrite").parquet(staged)
+    return metrics.summary_row(spark.read.parquet(staged), mdl.class_labels(model)[1])
 
 
 def raw_to_metrics(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet") -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raqim.functions.text import ratio_half_up
+from raqim.functions.text import dual_matches, elongation_matches, ratio_half_up, sentence_matches
 from raqim.operators import lexicon as lex
 from raqim.operators import stylometry as sty
 from raqim.operators.common import with_all_labels
@@ -205,11 +205,15 @@ LEXICON_COVERAGE_SQL = (
 
 def profile(corpus: DataFrame, lexicon_df: DataFrame) -> DataFrame:
     """One row per document: token, sentence, elongation, dual and verb counts
-    and entity statistics.  Array sizes need no shuffle; the lexicon counts are
-    one grouped pass, joined on ``doc_id``."""
-    text = sty.text_features(corpus)
-    tags = lex.document_tag_stats(corpus, lexicon_df)
-    return text.join(tags.drop("label"), "doc_id").select(
+    and entity statistics, from one grouped pass (see
+    ``lexicon.document_tag_stats``)."""
+    carry = {
+        "sentences": F.size(sentence_matches("text")),
+        "elongations": F.size(elongation_matches("text")),
+        "duals": F.size(dual_matches("text")),
+    }
+    stats = lex.document_tag_stats(corpus, lexicon_df, carry)
+    return stats.select(
         "doc_id",
         "label",
         "tokens",
