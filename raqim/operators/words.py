@@ -48,7 +48,9 @@ def top_words(counts: DataFrame, k: int = 20, by: Sequence[str] = ("label",), it
 def _misra_gries(counters: int):
     """A per-partition Misra-Gries summary with at most ``counters`` entries.
 
-    Each Arrow batch is counted with pandas and merged into the running
+    Texts arrive in Arrow batches; pandas splits them at white space (Python's
+    ``str.split()`` breaks at exactly the characters ``patterns.TOKEN``
+    excludes) and counts the words.  The counts merge into the running
     counters; whenever more than ``counters`` words are held, all counts drop
     by the (counters+1)-th largest count and non-positive ones go.  Every
     decrement of d removes at least d*(counters+1) from the total, so a word's
@@ -59,15 +61,16 @@ def _misra_gries(counters: int):
         held = pd.Series(dtype="int64")
         seen = 0
         for batch in batches:
-            if batch.empty:
+            words = batch["text"].str.split().explode().dropna()
+            if words.empty:
                 continue
-            seen += len(batch)
-            held = held.add(batch["word"].value_counts(), fill_value=0).astype("int64")
+            seen += len(words)
+            held = held.add(words.value_counts(), fill_value=0).astype("int64")
             if len(held) > counters:
                 cut = held.nlargest(counters + 1).iloc[-1]
                 held = held[held > cut] - cut
-        words = [*held.index.astype(object), None]
-        yield pd.DataFrame({"word": words, "count": [*held.to_numpy(dtype="int64"), seen]})
+        words_out = [*held.index.astype(object), None]
+        yield pd.DataFrame({"word": words_out, "count": [*held.to_numpy(dtype="int64"), seen]})
 
     return summarise
 
@@ -78,14 +81,12 @@ def heavy_hitters(corpus: DataFrame, phi: float = 0.001, epsilon: float = 0.0001
 
     Each task keeps at most ceil(1/epsilon) counters and reports its token
     total; the summaries are summed by word (the under-estimates add up to at
-    most epsilon*N) in a small written table, and a word is reported when
-    its estimate reaches (phi - epsilon)*N.  Every true heavy hitter is
-    reported, and no word below (phi - epsilon)*N.  The corpus is tokenised
-    once."""
+    most epsilon*N) in a small written table, and a word is reported when its
+    estimate reaches (phi - epsilon)*N.  Every true heavy hitter is reported,
+    and no word below (phi - epsilon)*N.  The corpus is tokenised once."""
     spark = corpus.sparkSession
     counters = int(-(-1 // epsilon))
-    words = corpus.select(F.explode(tokens("text")).alias("word"))
-    summaries = words.mapInPandas(_misra_gries(counters), "word string, count long")
+    summaries = corpus.select("text").mapInPandas(_misra_gries(counters), "word string, count long")
     path = work_dir(spark, "word-summaries")
     summaries.groupBy("word").agg(F.sum("count").cast("double").alias("estimated_count")).write.parquet(path)
     merged = spark.read.parquet(path)
