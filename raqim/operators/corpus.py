@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raqim.functions.text import clean_text, strip_space
-from raqim.operators.common import LABELS, with_all_labels
+from raqim.operators.common import LABELS, bounded_broadcast, with_all_labels
 
 SPLITS = ("train", "validation", "test")
 
@@ -70,22 +70,46 @@ def label_raw_records(
     raw: DataFrame,
     column_labels: Mapping[str, str] = RAW_TEXT_LABELS,
     id_column: str = "record_id",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Unpivot wide raw records into one labelled row per record and text column.
 
     Rows sharing ``id_column`` are copies of one record and count once.  Texts
     are trimmed and stripped of wrapping quotes; null or empty results drop.
+    ``keep`` names record columns (such as ``subject``) to carry along.
     """
     columns = list(column_labels)
-    long = raw.select(id_column, *columns).unpivot(id_column, columns, "origin", "text")
+    long = raw.select(id_column, *keep, *columns).unpivot([id_column, *keep], columns, "origin", "text")
     label = F.coalesce(*[F.when(F.col("origin") == c, F.lit(l)) for c, l in column_labels.items()])
     return (
-        long.select(id_column, "origin", label.alias("label"), clean_text("text").alias("text"))
+        long.select(id_column, "origin", label.alias("label"), clean_text("text").alias("text"), *keep)
         .filter(F.col("text").isNotNull() & (F.col("text") != ""))
         .dropDuplicates([id_column, "origin"])
     )
 
 
+def label_conflicts(corpus: DataFrame) -> DataFrame:
+    """Texts that occur under more than one label: ``text, ai_rows,
+    human_rows, first_doc_id``.
+
+    Only 64-bit text hashes and labels are shuffled to find candidate texts;
+    the rows of those candidates are then grouped by their full text, so a
+    hash collision can never merge two different texts and the corpus text is
+    never shuffled whole."""
+    keyed = corpus.withColumn("_h", F.xxhash64("text"))
+    candidates = (
+        keyed.groupBy("_h").agg(F.count_distinct("label").alias("_labels")).filter(F.col("_labels") > 1).select("_h")
+    )
+    rows = keyed.join(bounded_broadcast(candidates), "_h", "left_semi")
+    grouped = rows.groupBy("text").agg(
+        F.count(F.when(F.col("label") == "ai", 1)).alias("ai_rows"),
+        F.count(F.when(F.col("label") == "human", 1)).alias("human_rows"),
+        F.count_distinct("label").alias("_labels"),
+        F.min("doc_id").alias("first_doc_id"),
+    )
+    return grouped.filter(F.col("_labels") > 1).select("text", "ai_rows", "human_rows", "first_doc_id")
+
+
 def split_bucket(text: str = "text", seed: int = 42):
     """0..99 from the first eight hex digits of md5('<seed>:' || text)."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(text)))

@@ -101,3 +101,15 @@ SPLIT_SIZES_SQL = (
     f"LEFT JOIN ({SPLIT_CORPUS_SQL}) s ON s.split = g.split AND s.label = g.label GROUP BY g.split, g.label"
 )
 
+
+
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean texts seen under both labels, to find label noise before training."""
+    return ops.label_conflicts(clean(spark, data_dir))
+
+
+LABEL_CONFLICTS_SQL = (
+    "SELECT text, CAST(count(*) FILTER (WHERE label = 'ai') AS BIGINT) AS ai_rows, "
+    "CAST(count(*) FILTER (WHERE label = 'human') AS BIGINT) AS human_rows, min(doc_id) AS first_doc_id "
+    f"FROM ({SQL_CLEAN}) GROUP BY text HAVING count(DISTINCT label) > 1"
+)

@@ -10,8 +10,8 @@ from raqim.operators import corpus as corpus_ops
 from raqim.operators import metrics
 from raqim.operators import models as mdl
 from raqim.operators.common import count_where
-from raqim.plans.corpus import SPLIT_CORPUS_SQL
 from raqim.plans import jobs
+from raqim.plans.corpus import SPLIT_CORPUS_SQL
 from raqim.plans.inputs import SQL_SPACE, valid
 from raqim.session import work_dir
 from raqim.sources.tables import read_table
@@ -183,3 +183,17 @@ LABEL_RAW_RECORDS_SQL = (
     "FROM abstract_records) ON original_abstract, generated_a, generated_b, generated_c, generated_d "
     "INTO NAME origin VALUE text)) WHERE t IS NOT NULL AND t <> ''"
 )
+
+
+def detection_rate_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field of study and source kind (original or generated), how many raw
+    abstracts the saved SVM judges machine-written."""
+    split_df = split_valid(spark, data_dir)
+    path = work_dir(spark, "svm-model")
+    mdl.save_model(mdl.fit_detector(train_rows(split_df), "svm"), path)
+    raw = corpus_ops.label_raw_records(read_table(spark, data_dir, "abstract_records"), keep=("subject",))
+    scored = mdl.predict(mdl.load_model(path), raw, keep=("subject", "label"))
+    agg = scored.groupBy("subject", "label").agg(
+        F.count(F.lit(1)).alias("texts"), count_where(F.col("predicted_label") == "ai").alias("predicted_ai")
+    )
+    return agg.select("subject", "label", "texts", "predicted_ai", (F.col("predicted_ai") / F.col("texts")).alias("ai_share"))

@@ -128,3 +128,9 @@ def test_preview(spark):
 def test_label_counts_lists_both(spark):
     got = {r["label"]: r["records"] for r in ops.label_counts(corpus_frame(spark, [(1, "ai", "x")])).collect()}
     assert got == {"ai": 1, "human": 0}
+
+
+def test_label_conflicts(spark):
+    rows = [(1, "ai", "same"), (2, "human", "same"), (3, "ai", "same"), (4, "ai", "solo"), (5, "ai", "pair"), (6, "ai", "pair")]
+    got = [tuple(r) for r in ops.label_conflicts(corpus_frame(spark, rows)).collect()]
+    assert got == [("same", 2, 1, 1)]
