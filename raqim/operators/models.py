@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raqim.operators.vectorize import NUM_FEATURES, feature_pipeline
+from raqim.sources.outputs import remember, written_this_run
 
 DETECTORS = ("logistic", "forest", "svm")
 SEED = 42
@@ -143,8 +144,13 @@ def predict_many(models: dict[str, PipelineModel], df: DataFrame, keep: Sequence
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Save a fitted detector, replacing any earlier save at ``path``."""
-    model.write().overwrite().save(path)
+    """Save a fitted detector at ``path``.  A second save in the same run
+    replaces the first; a folder this run did not write is never removed."""
+    writer = model.write()
+    if written_this_run(path):
+        writer = writer.overwrite()
+    writer.save(path)
+    remember(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -22,7 +22,7 @@ def corpus_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows cleaning drops, with their first reason, written to a quarantine
     table that is returned read back."""
     path = work_dir(spark, "quarantine")
-    ops.corpus_rejects(labeled_texts(spark, data_dir)).write.mode("overwrite").parquet(path)
+    ops.corpus_rejects(labeled_texts(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -73,7 +73,7 @@ def scored_by_all(spark: SparkSession, train: DataFrame, test: DataFrame, keep=(
     and the fitted models."""
     models = mdl.fit_detectors(train)
     path = work_dir(spark, "test-scores")
-    mdl.predict_many(models, test, keep).write.mode("overwrite").parquet(path)
+    mdl.predict_many(models, test, keep).write.parquet(path)
     return spark.read.parquet(path), models
 
 

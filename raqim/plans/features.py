@@ -28,7 +28,7 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = valid(spark, data_dir)
     tf = vec.term_frequencies(docs)
     path = work_dir(spark, "tfidf-vectors")
-    vec.tfidf_vectors(tf, vec.idf_weights(tf, docs)).write.mode("overwrite").parquet(path)
+    vec.tfidf_vectors(tf, vec.idf_weights(tf, docs)).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -67,7 +67,7 @@ def split_corpus_files(spark: SparkSession, input_path: str, output_path: str) -
     ``validation`` and ``test`` CSV folders that read back unchanged."""
     split_df = corpus_ops.split_corpus(_valid_input(spark, input_path))
     staged = work_dir(spark, "split-stage")
-    split_df.write.mode("overwrite").parquet(staged)
+    split_df.write.parquet(staged)
     split_df = spark.read.parquet(staged)
     for name in corpus_ops.SPLITS:
         write_csv(split_df.filter(F.col("split") == name).select("doc_id", "label", "text"), _join(output_path, name))
@@ -130,7 +130,7 @@ def tfidf_report(spark: SparkSession, input_path: str, output_path: str) -> Data
     docs = _valid_input(spark, input_path)
     summary = vec.tfidf_summary(docs, vec.fit_tfidf(docs))
     staged = work_dir(spark, "tfidf-summary")
-    summary.write.mode("overwrite").parquet(staged)
+    summary.write.parquet(staged)
     summary = spark.read.parquet(staged)
     write_csv(summary.select("label", "word_count", F.to_json("tfidf_sample").alias("tfidf_sample")), output_path)
     return summary
@@ -153,7 +153,7 @@ def _fit_and_score(spark: SparkSession, split_path: str, kinds):
     train, test = _read_split(spark, split_path, "train"), _read_split(spark, split_path, "test")
     models = mdl.fit_detectors(train, kinds)
     staged = work_dir(spark, "test-scores")
-    mdl.predict_many(models, test).write.mode("overwrite").parquet(staged)
+    mdl.predict_many(models, test).write.parquet(staged)
     return spark.read.parquet(staged), models
 
 
@@ -227,7 +227,7 @@ def raw_metrics(labeled: DataFrame) -> DataFrame:
     split_df = corpus_ops.split_corpus(labeled)
     model = mdl.fit_detector(split_df.filter(F.col("split") == "train"), "svm")
     staged = work_dir(spark, "raw-test-scores")
-    mdl.predict(model, split_df.filter(F.col("split") == "test"), keep=("label",)).write.mode("overwrite").parquet(staged)
+    mdl.predict(model, split_df.filter(F.col("split") == "test"), keep=("label",)).write.parquet(staged)
     return metrics.summary_row(spark.read.parquet(staged), mdl.class_labels(model)[1])
 
 

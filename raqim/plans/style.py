@@ -177,7 +177,7 @@ def untagged_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the lexicon lacks, with frequencies, written out for tagging by
     an external analyser and returned read back."""
     path = work_dir(spark, "untagged-vocabulary")
-    lex.untagged_vocabulary(clean(spark, data_dir), lexicon(spark, data_dir)).write.mode("overwrite").parquet(path)
+    lex.untagged_vocabulary(clean(spark, data_dir), lexicon(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -230,7 +230,7 @@ def profile(corpus: DataFrame, lexicon_df: DataFrame) -> DataFrame:
 def style_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-document style profile, written for reuse and returned read back."""
     path = work_dir(spark, "style-profile")
-    profile(clean(spark, data_dir), lexicon(spark, data_dir)).write.mode("overwrite").parquet(path)
+    profile(clean(spark, data_dir), lexicon(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from raqim.sources.outputs import remember, write_mode
+
 # The labelled corpus as stored in CSV: an identifier, the label and the text.
 LABELED_SCHEMA = T.StructType(
     [
@@ -57,13 +59,16 @@ def read_labeled_csv(spark: SparkSession, path: str, schema: T.StructType = LABE
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV, replacing earlier output at ``path``.
+    """Write ``df`` as CSV at ``path``.
 
-    Files are written in parallel; ``single_file`` funnels everything through one
-    task and is meant only for small outputs a person will open.
+    A second write in the same run replaces the first; a folder this run did
+    not write is never removed, so an existing one makes the write fail.
+    Files are written in parallel; ``single_file`` funnels everything through
+    one task and is meant only for small outputs a person will open.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out.write.mode(write_mode(path)).options(**WRITE_OPTIONS).csv(path)
+    remember(path)
 
 
 def write_report(detail: DataFrame, summary: DataFrame, path: str) -> None:

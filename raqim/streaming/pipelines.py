@@ -3,8 +3,8 @@
 Stateless work (scoring, per-text style counts) is appended to a file sink
 whose commit log makes every micro-batch land exactly once across restarts.
 Running totals are stateful aggregations in update mode: each micro-batch
-writes only the keys it changed into its own ``batch_id=N`` folder (rewritten
-whole if the batch is replayed), and readers take each key's latest row.
+appends only the keys it changed, tagged with its batch id (a replayed batch
+appends identical rows), and readers take each key's latest row.
 """
 
 from __future__ import annotations
@@ -132,7 +132,10 @@ def drain(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -
 
 def _write_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        # A replayed micro-batch appends the same rows again under the same
+        # batch id; readers keep one row per key from the latest batch, so a
+        # replay changes nothing and no earlier output is ever removed.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
     return write
 
@@ -140,8 +143,8 @@ def _write_batch(path: str):
 def start_running_totals(
     aggregated: DataFrame, path: str, checkpoint: str, available_now: bool = True, trigger_seconds: int | None = None
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode; every micro-batch writes the
-    keys it changed under ``path/batch_id=N``."""
+    """Run a streaming aggregation in update mode; every micro-batch appends
+    the keys it changed to ``path`` with a ``batch_id`` column."""
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
