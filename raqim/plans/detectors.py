@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raqim.operators import corpus as corpus_ops
-from raqim.operators import metrics
+from raqim.operators import evaluation
 from raqim.operators import models as mdl
 from raqim.operators.common import count_where
 from raqim.plans import jobs
@@ -67,67 +67,16 @@ def predict_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.predict(model, split_df, keep=("doc_id", "label", "split"))
 
 
-def scored_by_all(spark: SparkSession, train: DataFrame, test: DataFrame, keep=("doc_id", "label")):
-    """Fit all three detectors on ``train`` (features once), score ``test`` with
-    all of them in one pass and write the scores; returns the table read back
-    and the fitted models."""
-    models = mdl.fit_detectors(train)
-    path = work_dir(spark, "test-scores")
-    mdl.predict_many(models, test, keep).write.parquet(path)
-    return spark.read.parquet(path), models
-
-
-def one_model(scored_all: DataFrame, name: str, keep=("doc_id", "label")) -> DataFrame:
-    """The columns of detector ``name`` from a ``predict_many`` table."""
-    return scored_all.select(
-        *keep,
-        F.col(f"{name}_prediction").alias("prediction"),
-        F.col(f"{name}_predicted_label").alias("predicted_label"),
-        F.col(f"{name}_score").alias("score"),
-    )
-
-
-def comparison(scored_all: DataFrame, models: dict) -> DataFrame:
-    """One metrics row per detector; the positive class is index 1."""
-    rows = None
-    for name, model in models.items():
-        positive = mdl.class_labels(model)[1]
-        row = metrics.summary_row(one_model(scored_all, name), positive, name).drop("test_rows")
-        rows = row if rows is None else rows.unionByName(row)
-    return rows
-
-
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the three detectors fitted on one shared split."""
     split_df = split_valid(spark, data_dir)
-    scored_all, models = scored_by_all(spark, train_rows(split_df), test_rows(split_df))
-    return comparison(scored_all, models)
+    return evaluation.compare_models(train_rows(split_df), test_rows(split_df))
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pair of detectors predicts the same label on the test split."""
     split_df = split_valid(spark, data_dir)
-    scored_all, models = scored_by_all(spark, train_rows(split_df), test_rows(split_df))
-    names = sorted(models)
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
-    agg = scored_all.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[
-            count_where(F.col(f"{a}_predicted_label") == F.col(f"{b}_predicted_label")).alias(f"{a}__{b}")
-            for a, b in pairs
-        ],
-    )
-    cells = [
-        F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), F.col(f"{a}__{b}").alias("agree"))
-        for a, b in pairs
-    ]
-    return agg.select("rows", F.inline(F.array(*cells))).select(
-        "model_a",
-        "model_b",
-        "rows",
-        "agree",
-        F.when(F.col("rows") > 0, F.col("agree") / F.col("rows")).alias("agreement"),
-    )
+    return evaluation.model_agreement(train_rows(split_df), test_rows(split_df))
 
 
 def misclassified_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raqim.operators import corpus as corpus_ops
+from raqim.operators import evaluation
 from raqim.operators import lexicon as lex
 from raqim.operators import metrics
 from raqim.operators import models as mdl
@@ -151,20 +152,7 @@ def _print_metrics(df: DataFrame) -> None:
 
 def _fit_and_score(spark: SparkSession, split_path: str, kinds):
     train, test = _read_split(spark, split_path, "train"), _read_split(spark, split_path, "test")
-    models = mdl.fit_detectors(train, kinds)
-    staged = work_dir(spark, "test-scores")
-    mdl.predict_many(models, test).write.parquet(staged)
-    return spark.read.parquet(staged), models
-
-
-def _one(scored_all: DataFrame, name: str) -> DataFrame:
-    return scored_all.select(
-        "doc_id",
-        "label",
-        F.col(f"{name}_prediction").alias("prediction"),
-        F.col(f"{name}_predicted_label").alias("predicted_label"),
-        F.col(f"{name}_score").alias("score"),
-    )
+    return evaluation.score_all(train, test, kinds)
 
 
 def _metrics_row(scored: DataFrame, model, name: str) -> DataFrame:
@@ -175,7 +163,7 @@ def logistic_baseline(spark: SparkSession, split_path: str, output_path: str) ->
     """Fit logistic regression on the train set, score the test set, report
     accuracy, weighted F1 and ROC AUC, and write label and prediction."""
     scored_all, models = _fit_and_score(spark, split_path, ["logistic"])
-    scored = _one(scored_all, "logistic")
+    scored = evaluation.one_model(scored_all, "logistic")
     report = _metrics_row(scored, models["logistic"], "logistic")
     write_csv(report, _join(output_path, "metrics"))
     _print_metrics(report)
@@ -189,7 +177,7 @@ def forest_and_svm_models(spark: SparkSession, split_path: str, output_path: str
     scored_all, models = _fit_and_score(spark, split_path, ["forest", "svm"])
     out = None
     for name in ("forest", "svm"):
-        scored = _one(scored_all, name)
+        scored = evaluation.one_model(scored_all, name)
         report = _metrics_row(scored, models[name], name)
         write_csv(report, _join(output_path, name, "metrics"))
         _print_metrics(report)
@@ -203,10 +191,7 @@ def model_evaluation(spark: SparkSession, split_path: str, output_path: str) ->
     """Fit all three detectors on one feature table and report accuracy,
     weighted F1, ROC AUC and named confusion cells for each."""
     scored_all, models = _fit_and_score(spark, split_path, list(mdl.DETECTORS))
-    rows = None
-    for name, model in models.items():
-        row = _metrics_row(_one(scored_all, name), model, name)
-        rows = row if rows is None else rows.unionByName(row)
+    rows = evaluation.comparison(scored_all, models)
     write_csv(rows, output_path)
     _print_metrics(rows)
     return read_csv(spark, output_path, rows.schema)
