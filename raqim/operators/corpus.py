@@ -97,17 +97,16 @@ def label_conflicts(corpus: DataFrame) -> DataFrame:
     hash collision can never merge two different texts and the corpus text is
     never shuffled whole."""
     keyed = corpus.withColumn("_h", F.xxhash64("text"))
-    candidates = (
-        keyed.groupBy("_h").agg(F.count_distinct("label").alias("_labels")).filter(F.col("_labels") > 1).select("_h")
-    )
+    mixed = F.min("label") != F.max("label")
+    candidates = keyed.groupBy("_h").agg(mixed.alias("_mixed")).filter("_mixed").select("_h")
     rows = keyed.join(bounded_broadcast(candidates), "_h", "left_semi")
     grouped = rows.groupBy("text").agg(
         F.count(F.when(F.col("label") == "ai", 1)).alias("ai_rows"),
         F.count(F.when(F.col("label") == "human", 1)).alias("human_rows"),
-        F.count_distinct("label").alias("_labels"),
+        mixed.alias("_mixed"),
         F.min("doc_id").alias("first_doc_id"),
     )
-    return grouped.filter(F.col("_labels") > 1).select("text", "ai_rows", "human_rows", "first_doc_id")
+    return grouped.filter("_mixed").select("text", "ai_rows", "human_rows", "first_doc_id")
 
 
 def split_bucket(text: str = "text", seed: int = 42):
