@@ -14,6 +14,15 @@ from raqim.operators.common import LABELS, bounded_broadcast, with_all_labels
 SPLITS = ("train", "validation", "test")
 
 
+def with_doc_ids(df: DataFrame, path: str) -> DataFrame:
+    """Give keyless rows (``label, text``) a ``doc_id`` and write them to
+    ``path``, returning the written table.  The ids come from
+    ``monotonically_increasing_id``, which is only stable for one computation,
+    so the table is written once and every later step reads the same ids."""
+    df.select(F.monotonically_increasing_id().alias("doc_id"), *df.columns).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def clean_corpus(df: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Trim labels and texts, strip wrapping quotes, keep known labels and
     non-empty texts.  Labels are compared case-sensitively after trimming; a

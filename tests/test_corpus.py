@@ -134,3 +134,18 @@ def test_label_conflicts(spark):
     rows = [(1, "ai", "same"), (2, "human", "same"), (3, "ai", "same"), (4, "ai", "solo"), (5, "ai", "pair"), (6, "ai", "pair")]
     got = [tuple(r) for r in ops.label_conflicts(corpus_frame(spark, rows)).collect()]
     assert got == [("same", 2, 1, 1)]
+
+
+def test_random_split_keeps_every_row(spark):
+    df = corpus_frame(spark, [(i, "ai", f"t{i}") for i in range(200)])
+    got = ops.split_corpus(df, method="random").collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(200))
+    assert {r["split"] for r in got} == {"train", "validation", "test"}
+
+
+def test_with_doc_ids(spark, tmp_path):
+    keyless = spark.createDataFrame([("ai", "a"), ("human", "b")], "label string, text string")
+    out = ops.with_doc_ids(keyless, str(tmp_path / "ids"))
+    ids = [r["doc_id"] for r in out.collect()]
+    assert len(set(ids)) == 2 and out.columns == ["doc_id", "label", "text"]
+    assert sorted(ids) == sorted(r["doc_id"] for r in out.collect())

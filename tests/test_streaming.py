@@ -104,3 +104,12 @@ def test_style_counts(spark, tmp_path):
     out = sp.drain(sp.style_counts(read_text_stream(spark, landing)), str(tmp_path / "o"), str(tmp_path / "c"))
     got = {r["row_in_file"]: tuple(r)[3:] for r in out.collect()}
     assert got == {1: (5, 2, 0, 0), 2: (2, 0, 0, 0)}
+
+
+def test_console_sink_starts_and_stops(spark, tmp_path):
+    landing = str(tmp_path / "in")
+    _land(landing, FILES[:1])
+    query = sp.start_console(read_text_stream(spark, landing), str(tmp_path / "ck"), trigger_seconds=1)
+    query.processAllAvailable()
+    query.stop()
+    assert query.lastProgress is not None
