@@ -49,3 +49,16 @@ def test_split_files_read_back(spark, tmp_path):
             back[row["doc_id"]] = (name, row["label"], row["text"])
     assert set(back) == set(split) == {1, 3}
     assert back[1][2] == ROWS[0][2] and back[1][0] == split[1]
+
+
+def test_tfidf_report_matches_summary(spark, tmp_path):
+    from raqim.operators import vectorize as vec
+    from raqim.operators.corpus import drop_invalid
+
+    src, out = _input(spark, tmp_path), str(tmp_path / "tfidf")
+    got = {r["doc_id"]: (r["word_count"], r["tfidf_sample"]) for r in jobs.tfidf_report(spark, src, out).collect()}
+    docs = drop_invalid(corpus_frame(spark, ROWS))
+    expected = {r["doc_id"]: (r["word_count"], r["tfidf_sample"]) for r in vec.tfidf_summary(docs, vec.fit_tfidf(docs)).collect()}
+    assert got == expected
+    written = spark.read.csv(out, header=True)
+    assert written.columns == ["label", "word_count", "tfidf_sample"] and written.count() == len(expected)
