@@ -22,17 +22,14 @@ def split_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_ops.split_corpus(valid(spark, data_dir))
 
 
-def train_rows(split_df: DataFrame) -> DataFrame:
-    return split_df.filter(F.col("split") == "train")
-
-
-def test_rows(split_df: DataFrame) -> DataFrame:
-    return split_df.filter(F.col("split") == "test")
+def split_part(split_df: DataFrame, name: str) -> DataFrame:
+    """The rows of one split (``train``, ``validation`` or ``test``)."""
+    return split_df.filter(F.col("split") == name)
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training labels numbered by falling frequency."""
-    return mdl.label_index(train_rows(split_valid(spark, data_dir)))
+    return mdl.label_index(split_part(split_valid(spark, data_dir), "train"))
 
 
 LABEL_INDEX_SQL = (
@@ -44,8 +41,8 @@ LABEL_INDEX_SQL = (
 def train_and_predict(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Fit detector ``kind`` on the train split and score the test split."""
     split_df = split_valid(spark, data_dir)
-    model = mdl.fit_detector(train_rows(split_df), kind)
-    return mdl.predict(model, test_rows(split_df))
+    model = mdl.fit_detector(split_part(split_df, "train"), kind)
+    return mdl.predict(model, split_part(split_df, "test"))
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,27 +60,27 @@ def train_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid row scored by the linear SVM fitted on the train split."""
     split_df = split_valid(spark, data_dir)
-    model = mdl.fit_detector(train_rows(split_df), "svm")
+    model = mdl.fit_detector(split_part(split_df, "train"), "svm")
     return mdl.predict(model, split_df, keep=("doc_id", "label", "split"))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of the three detectors fitted on one shared split."""
     split_df = split_valid(spark, data_dir)
-    return evaluation.compare_models(train_rows(split_df), test_rows(split_df))
+    return evaluation.compare_models(split_part(split_df, "train"), split_part(split_df, "test"))
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pair of detectors predicts the same label on the test split."""
     split_df = split_valid(spark, data_dir)
-    return evaluation.model_agreement(train_rows(split_df), test_rows(split_df))
+    return evaluation.model_agreement(split_part(split_df, "train"), split_part(split_df, "test"))
 
 
 def misclassified_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows the linear SVM gets wrong, with their text, for error analysis."""
     split_df = split_valid(spark, data_dir)
-    model = mdl.fit_detector(train_rows(split_df), "svm")
-    scored = mdl.predict(model, test_rows(split_df), keep=("doc_id", "label", "text"))
+    model = mdl.fit_detector(split_part(split_df, "train"), "svm")
+    scored = mdl.predict(model, split_part(split_df, "test"), keep=("doc_id", "label", "text"))
     return scored.filter(F.col("predicted_label") != F.col("label")).select(
         "doc_id", "label", "predicted_label", "score", "text"
     )
@@ -94,10 +91,10 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     test split with the loaded model."""
     split_df = split_valid(spark, data_dir)
     path = work_dir(spark, "svm-model")
-    mdl.save_model(mdl.fit_detector(train_rows(split_df), "svm"), path)
+    mdl.save_model(mdl.fit_detector(split_part(split_df, "train"), "svm"), path)
     fresh = spark.newSession()
     loaded = mdl.load_model(path)
-    return mdl.predict(loaded, test_rows(split_valid(fresh, data_dir)))
+    return mdl.predict(loaded, split_part(split_valid(fresh, data_dir), "test"))
 
 
 def labeled_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +106,7 @@ def detection_rate_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus) and report the share judged machine-written per source column."""
     split_df = split_valid(spark, data_dir)
     path = work_dir(spark, "svm-model")
-    mdl.save_model(mdl.fit_detector(train_rows(split_df), "svm"), path)
+    mdl.save_model(mdl.fit_detector(split_part(split_df, "train"), "svm"), path)
     scored = mdl.predict(mdl.load_model(path), labeled_raw_records(spark, data_dir), keep=("origin",))
     return jobs.rate_by_origin(scored)
 
@@ -139,7 +136,7 @@ def detection_rate_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     abstracts the saved SVM judges machine-written."""
     split_df = split_valid(spark, data_dir)
     path = work_dir(spark, "svm-model")
-    mdl.save_model(mdl.fit_detector(train_rows(split_df), "svm"), path)
+    mdl.save_model(mdl.fit_detector(split_part(split_df, "train"), "svm"), path)
     raw = corpus_ops.label_raw_records(read_table(spark, data_dir, "abstract_records"), keep=("subject",))
     scored = mdl.predict(mdl.load_model(path), raw, keep=("subject", "label"))
     agg = scored.groupBy("subject", "label").agg(
