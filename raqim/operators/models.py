@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel
+from pyspark.ml.feature import IDF, IndexToString, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from raqim.operators.vectorize import NUM_FEATURES, feature_pipeline
+from raqim.operators.vectorize import NUM_FEATURES, hashing_tf, tokenizer
 from raqim.sources.outputs import remember, written_this_run
 
 DETECTORS = ("logistic", "forest", "svm")
@@ -71,33 +71,43 @@ def fit_detectors(
     train: DataFrame, kinds: Sequence[str] = DETECTORS, num_features: int = NUM_FEATURES, seed: int = SEED
 ) -> dict[str, PipelineModel]:
     """Fit the label index and TF-IDF on ``train`` once, then each detector on
-    the same persisted feature table; return one full pipeline per detector."""
-    indexer = fit_label_indexer(train)
-    if len(indexer.labels) < 2:
-        raise ValueError("training rows hold fewer than two labels; a detector needs both classes")
-    features_model = feature_pipeline(num_features).fit(train)
-    features = features_model.transform(indexer.transform(train.select("label", "text"))).select(
-        "features", "label_index"
-    )
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    one persisted feature table; return one full pipeline per detector.
+
+    The text is tokenised and hashed in a single pass into a persisted table
+    of sparse term counts; the label index, the IDF and the features all come
+    from that table, so no later step reads the text again."""
+    spark = train.sparkSession
+    term_stages = [tokenizer(), hashing_tf(num_features)]
+    counts = PipelineModel(stages=term_stages).transform(train.select("label", "text")).select("label", "tf")
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    features = None
     try:
+        indexer = fit_label_indexer(counts)
+        if len(indexer.labels) < 2:
+            raise ValueError("training rows hold fewer than two labels; a detector needs both classes")
+        idf_model = IDF(inputCol="tf", outputCol="features").fit(counts)
+        features = idf_model.transform(indexer.transform(counts)).select("features", "label_index")
+        features = features.persist(StorageLevel.MEMORY_AND_DISK)
         rows = features.count()
+        counts.unpersist()
         have = features.rdd.getNumPartitions()
-        cores = train.sparkSession.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
         if any(k not in LINEAR for k in kinds) and have < cores and rows > TREE_ROWS_PER_TASK * have:
+            wide = features.repartition(min(cores, -(-rows // TREE_ROWS_PER_TASK))).persist(StorageLevel.MEMORY_AND_DISK)
             features.unpersist()
-            wide = min(cores, -(-rows // TREE_ROWS_PER_TASK))
-            features = features.repartition(wide).persist(StorageLevel.MEMORY_AND_DISK)
-            have = wide
+            features = wide
+            have = features.rdd.getNumPartitions()
         narrow = features.coalesce(max(1, min(have, -(-rows // LINEAR_ROWS_PER_TASK))))
         models = {}
         for kind in kinds:
             fitted = classifier(kind, seed).fit(narrow if kind in LINEAR else features)
             naming = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
-            models[kind] = PipelineModel(stages=[*features_model.stages, fitted, naming])
+            models[kind] = PipelineModel(stages=[*term_stages, idf_model, fitted, naming])
         return models
     finally:
-        features.unpersist()
+        counts.unpersist()
+        if features is not None:
+            features.unpersist()
 
 
 def fit_detector(train: DataFrame, kind: str = "svm", num_features: int = NUM_FEATURES, seed: int = SEED) -> PipelineModel:
