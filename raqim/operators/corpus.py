@@ -134,7 +134,7 @@ def split_corpus(
 
     The default hash method depends only on the text, so equal texts always
     share a split and the result does not depend on partitioning.  ``random``
-    is Spark's seeded random split, kept for comparison with older outputs.
+    is Spark's seeded random split, whose result depends on partitioning.
     """
     if method == "random":
         parts = df.randomSplit(list(weights), seed)

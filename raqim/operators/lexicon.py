@@ -182,7 +182,8 @@ def entity_vocabulary(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def entity_totals(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per label: sums of t and u and their ratio, plus the weighted figures
-    Σt·u, Σu² and their ratio that the original report printed."""
+    Σt·u, Σu² and their ratio (each document's figures weighted by its
+    distinct-entity count)."""
     t = F.col("total_entities").cast("long")
     u = F.col("unique_entities").cast("long")
     sums = entity_diversity(corpus, lexicon).groupBy("label").agg(

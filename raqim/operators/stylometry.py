@@ -71,8 +71,8 @@ def sentence_samples(corpus: DataFrame, prefix: int = 50) -> DataFrame:
 
 
 def count_totals(per_doc: DataFrame, count: str, total_name: str) -> DataFrame:
-    """Per-label sum of a per-document count ``n`` and of ``n * n`` (the figure
-    the original reports printed as their total), for every label."""
+    """Per-label sum of a per-document count ``n`` and of ``n * n`` (each
+    document's count weighted by itself), for every label."""
     n = F.col(count).cast("long")
     agg = per_doc.groupBy("label").agg(
         F.sum(n).alias(total_name), F.sum(n * n).alias("weighted_total")

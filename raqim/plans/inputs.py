@@ -38,7 +38,7 @@ def lexicon_with_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, MORPH_LEXICON).select("token", "pos", "lemma")
 
 
-# SQL fragments shared by the reference SQL of several queries.
+# SQL fragments shared by the expected-result SQL of several queries.
 SQL_SPACE = WHITE_SPACE_CHARS
 SQL_TOKEN = r"[^\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]+"
 SQL_CLEAN = (

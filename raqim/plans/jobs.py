@@ -249,7 +249,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m raqim.plans.jobs", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted([*_CSV_JOBS, *_LEXICON_JOBS]))
     parser.add_argument("--input", required=True, help="input folder or file")
-    parser.add_argument("--output", required=True, help="output folder, replaced if present")
+    parser.add_argument("--output", required=True, help="new output folder (an existing one is left alone and the job stops)")
     parser.add_argument("--lexicon", help="Parquet lexicon (token, pos) for verb and entity reports")
     parser.add_argument("--master", help="Spark master URL when not set by spark-submit")
     args = parser.parse_args(argv)

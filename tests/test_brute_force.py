@@ -1,4 +1,4 @@
-"""Queries without reference SQL against plain-Python versions of the same rules,
+"""Queries without expected-result SQL against plain-Python versions of the same rules,
 on the sf0.01 tables and on the table copy with nulls, repeats and odd keys."""
 
 import collections
@@ -30,7 +30,7 @@ def py_tokens(text):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86_32, returned as a signed 32-bit integer."""
+    """Plain MurmurHash3 x86_32, returned as a signed 32-bit integer."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed
     n = len(data) // 4
     for (k,) in struct.iter_unpack("<I", data[: 4 * n]):
@@ -77,7 +77,7 @@ def tables(request, spark, data_root):
     return raw, corpus, lexicon, docs, tags
 
 
-def test_murmur_reference_values():
+def test_murmur_known_values():
     assert [bucket(t) for t in "abc"] == [6467, 4165, 3768]
 
 

@@ -1,4 +1,4 @@
-"""Each query that has reference SQL beside it returns exactly what DuckDB
+"""Each query that has expected-result SQL beside it returns exactly what DuckDB
 computes from the same tables."""
 
 import math
