@@ -164,3 +164,11 @@ def test_entities_law(tables):
     per_doc = collections.Counter(r["doc_id"] for r in lex.entities(corpus, lexicon.select("token", "pos")).collect())
     diversity = {r["doc_id"]: r["unique_entities"] for r in lex.entity_diversity(corpus, lexicon.select("token", "pos")).collect()}
     assert all(per_doc.get(d, 0) == u for d, u in diversity.items())
+
+
+def test_text_features_match_profile(tables):
+    _, corpus, lexicon, _, _ = tables
+    feats = {r["doc_id"]: tuple(r)[1:] for r in sty.text_features(corpus).collect()}
+    prof = {r["doc_id"]: (r["label"], r["tokens"], r["sentences"], r["elongations"], r["duals"])
+            for r in profile(corpus, lexicon.select("token", "pos")).collect()}
+    assert feats == prof
