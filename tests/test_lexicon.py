@@ -3,6 +3,7 @@
 from raqim.operators import lexicon as lex
 from tests.conftest import corpus_frame
 
+# A made-up lexicon and texts: Latin tokens keep the cases readable.
 LEXICON = [
     ("ran", "verb"),
     ("ran", "VERB"),
