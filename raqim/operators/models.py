@@ -10,8 +10,10 @@ fitting, so scoring never needs a label column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.util import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IDF, IndexToString, StringIndexer, StringIndexerModel
@@ -98,11 +100,18 @@ def fit_detectors(
             features = wide
             have = features.rdd.getNumPartitions()
         narrow = features.coalesce(max(1, min(have, -(-rows // LINEAR_ROWS_PER_TASK))))
+
+        def fit_one(kind: str):
+            return classifier(kind, seed).fit(narrow if kind in LINEAR else features)
+
+        # Each fit is a chain of small distributed jobs; fitting the detectors
+        # from concurrent threads lets their jobs share the cluster.
+        with ThreadPoolExecutor(max_workers=max(1, len(kinds))) as pool:
+            fitted = dict(zip(kinds, pool.map(inheritable_thread_target(spark)(fit_one), kinds)))
         models = {}
         for kind in kinds:
-            fitted = classifier(kind, seed).fit(narrow if kind in LINEAR else features)
             naming = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
-            models[kind] = PipelineModel(stages=[*term_stages, idf_model, fitted, naming])
+            models[kind] = PipelineModel(stages=[*term_stages, idf_model, fitted[kind], naming])
         return models
     finally:
         counts.unpersist()
