@@ -62,6 +62,41 @@ def sentence_totals(stream: DataFrame) -> DataFrame:
     )
 
 
+def style_by_arrival(stream: DataFrame, window: str = "1 day", watermark: str = "6 hours") -> DataFrame:
+    """Running per-window style counts of arriving texts, windows by landing
+    time: ``window_start, window_end, texts, elongated, dual, sentences``
+    (texts with at least one elongation or dual word, and their sentence
+    total).  The watermark lets Spark drop the state of windows that can no
+    longer change, so state stays bounded however long the stream runs."""
+    texts = clean_stream_texts(stream).withWatermark("arrived_at", watermark)
+    per_text = texts.select(
+        "arrived_at",
+        (F.size(elongation_matches("text")) > 0).alias("has_elongation"),
+        (F.size(dual_matches("text")) > 0).alias("has_dual"),
+        F.size(sentence_matches("text")).cast("long").alias("n_sentences"),
+    )
+    return per_text.groupBy(F.window("arrived_at", window).alias("w")).agg(
+        F.count(F.lit(1)).alias("texts"),
+        count_where(F.col("has_elongation")).alias("elongated"),
+        count_where(F.col("has_dual")).alias("dual"),
+        F.sum("n_sentences").alias("sentences"),
+    ).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "texts", "elongated", "dual", "sentences"
+    )
+
+
+def style_shares(totals: DataFrame) -> DataFrame:
+    """Shares and means from ``style_by_arrival`` totals."""
+    return totals.select(
+        "window_start",
+        "window_end",
+        "texts",
+        (F.col("elongated") / F.col("texts")).alias("elongated_share"),
+        (F.col("dual") / F.col("texts")).alias("dual_share"),
+        (F.col("sentences") / F.col("texts")).alias("mean_sentences"),
+    )
+
+
 def word_frequencies(stream: DataFrame) -> DataFrame:
     """Running token frequencies over cleaned texts, labels ignored."""
     words = clean_stream_texts(stream).select(F.explode(tokens("text")).alias("word"))
