@@ -172,3 +172,28 @@ def test_text_features_match_profile(tables):
     prof = {r["doc_id"]: (r["label"], r["tokens"], r["sentences"], r["elongations"], r["duals"])
             for r in profile(corpus, lexicon.select("token", "pos")).collect()}
     assert feats == prof
+
+
+def test_tfidf_summary_lowest_buckets(tables):
+    raw = tables[0]
+    valid = drop_invalid(raw)
+    words = {}
+    for r in valid.collect():
+        text = r["text"].lower()
+        parts = re.split(r"[ \t\n\x0b\f\r]", text)
+        while parts and parts[-1] == "":
+            parts.pop()
+        words[r["doc_id"]] = parts if text else [""]
+    df = collections.Counter()
+    for ws in words.values():
+        df.update({bucket(w) for w in ws})
+    n = len(words)
+    got = {r["doc_id"]: (r["word_count"], r["tfidf_sample"]) for r in vec.tfidf_summary(valid, vec.fit_tfidf(valid)).collect()}
+    assert got.keys() == words.keys()
+    for doc_id, ws in words.items():
+        tf = collections.Counter(bucket(w) for w in ws)
+        lowest = sorted(tf)[:5]
+        count, sample = got[doc_id]
+        assert count == len(ws) and sorted(sample) == lowest
+        for b in lowest:
+            assert sample[b] == pytest.approx(tf[b] * math.log((n + 1) / (df[b] + 1)), abs=5e-5 + 1e-12)
