@@ -62,3 +62,17 @@ def test_tfidf_report_matches_summary(spark, tmp_path):
     assert got == expected
     written = spark.read.csv(out, header=True)
     assert written.columns == ["label", "word_count", "tfidf_sample"] and written.count() == len(expected)
+
+
+def test_label_raw_records_command(spark, tmp_path):
+    raw = spark.createDataFrame(
+        [(7, "bio", ' "orig" ', "gen", None, "", "d")],
+        "record_id bigint, subject string, original_abstract string, generated_a string, "
+        "generated_b string, generated_c string, generated_d string",
+    )
+    src, out = str(tmp_path / "raw"), str(tmp_path / "labeled")
+    raw.write.parquet(src)
+    assert jobs.main(["label_raw_records", "--input", src, "--output", out]) == 0
+    schema = spark.createDataFrame([], "record_id long, origin string, label string, text string").schema
+    got = sorted(tuple(r) for r in read_csv(spark, out, schema).collect())
+    assert got == [(7, "generated_a", "ai", "gen"), (7, "generated_d", "ai", "d"), (7, "original_abstract", "human", "orig")]

@@ -113,3 +113,17 @@ def test_console_sink_starts_and_stops(spark, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert query.lastProgress is not None
+
+
+def test_style_by_arrival_windows(spark, tmp_path):
+    landing = str(tmp_path / "in")
+    _land(landing, FILES)
+    totals = sp.running_totals(
+        sp.style_by_arrival(read_text_stream(spark, landing, max_files_per_trigger=1)),
+        str(tmp_path / "t"), str(tmp_path / "ck"), ["window_start", "window_end"],
+    )
+    rows = sp.style_shares(totals).collect()
+    # Every made-up file carries the same landing stamp, so one daily window holds all texts.
+    assert len(rows) == 1
+    row = rows[0]
+    assert row["texts"] == 7 and row["dual_share"] == pytest.approx(2 / 7) and row["mean_sentences"] == pytest.approx(4 / 7)
