@@ -126,4 +126,5 @@ def test_style_by_arrival_windows(spark, tmp_path):
     # Every made-up file carries the same landing stamp, so one daily window holds all texts.
     assert len(rows) == 1
     row = rows[0]
-    assert row["texts"] == 7 and row["dual_share"] == pytest.approx(2 / 7) and row["mean_sentences"] == pytest.approx(4 / 7)
+    # Seven cleaned texts (the copy file counts again); "كتابان قلمين" twice and "ثان" end in a dual suffix.
+    assert row["texts"] == 7 and row["dual_share"] == pytest.approx(3 / 7) and row["mean_sentences"] == pytest.approx(4 / 7)
