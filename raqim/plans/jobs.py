@@ -68,7 +68,8 @@ def split_corpus_files(spark: SparkSession, input_path: str, output_path: str) -
     ``validation`` and ``test`` CSV folders that read back unchanged."""
     split_df = corpus_ops.split_corpus(_valid_input(spark, input_path))
     staged = work_dir(spark, "split-stage")
-    split_df.write.parquet(staged)
+    # Partitioned by split, so each CSV folder below reads only its own rows.
+    split_df.write.partitionBy("split").parquet(staged)
     split_df = spark.read.parquet(staged)
     for name in corpus_ops.SPLITS:
         write_csv(split_df.filter(F.col("split") == name).select("doc_id", "label", "text"), _join(output_path, name))
