@@ -198,6 +198,16 @@ def model_evaluation(spark: SparkSession, split_path: str, output_path: str) ->
     return read_csv(spark, output_path, rows.schema)
 
 
+def train_detector(spark: SparkSession, split_path: str, output_path: str, kind: str = "svm") -> DataFrame:
+    """Fit one detector on the train set and save the whole fitted pipeline
+    (features, classifier and label names) at ``output_path`` for the
+    streaming job; returns its test-set predictions."""
+    train, test = _read_split(spark, split_path, "train"), _read_split(spark, split_path, "test")
+    model = mdl.fit_detector(train, kind)
+    mdl.save_model(model, output_path)
+    return mdl.predict(mdl.load_model(output_path), test)
+
+
 def rate_by_origin(scored: DataFrame, machine_label: str = "ai") -> DataFrame:
     """Per source column: texts scored, how many judged machine-written, share."""
     agg = scored.groupBy("origin").agg(
@@ -242,6 +252,7 @@ _CSV_JOBS = {
     "model_evaluation": model_evaluation,
     "label_raw_records": label_raw_records,
     "raw_to_metrics": raw_to_metrics,
+    "train_detector": train_detector,
 }
 _LEXICON_JOBS = {"verb_report": verb_report, "entity_report": entity_report}
 
@@ -252,6 +263,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input", required=True, help="input folder or file")
     parser.add_argument("--output", required=True, help="new output folder (an existing one is left alone and the job stops)")
     parser.add_argument("--lexicon", help="Parquet lexicon (token, pos) for verb and entity reports")
+    parser.add_argument("--kind", choices=mdl.DETECTORS, default="svm", help="detector for train_detector")
     parser.add_argument("--master", help="Spark master URL when not set by spark-submit")
     args = parser.parse_args(argv)
     spark = build_session(f"raqim-{args.job}", args.master)
@@ -259,6 +271,8 @@ def main(argv: list[str] | None = None) -> int:
         if not args.lexicon:
             parser.error(f"{args.job} needs --lexicon")
         result = _LEXICON_JOBS[args.job](spark, args.input, args.output, args.lexicon)
+    elif args.job == "train_detector":
+        result = train_detector(spark, args.input, args.output, args.kind)
     else:
         result = _CSV_JOBS[args.job](spark, args.input, args.output)
     print(f"{args.job}: {result.count()} rows", file=sys.stderr)

@@ -76,3 +76,18 @@ def test_label_raw_records_command(spark, tmp_path):
     schema = spark.createDataFrame([], "record_id long, origin string, label string, text string").schema
     got = sorted(tuple(r) for r in read_csv(spark, out, schema).collect())
     assert got == [(7, "generated_a", "ai", "gen"), (7, "generated_d", "ai", "d"), (7, "original_abstract", "human", "orig")]
+
+
+
+def test_train_detector_saves_a_loadable_model(spark, tmp_path):
+    from raqim.operators.models import load_model, predict
+
+    rows = [(i, "ai" if i % 3 else "human", ("نص آلي " if i % 3 else "كتابان قلمين ") * (1 + i % 4)) for i in range(60)]
+    src = str(tmp_path / "labeled")
+    write_csv(corpus_frame(spark, rows), src)
+    split_dir, model_dir = str(tmp_path / "split"), str(tmp_path / "model")
+    jobs.split_corpus_files(spark, src, split_dir)
+    assert jobs.main(["train_detector", "--input", split_dir, "--output", model_dir, "--kind", "logistic"]) == 0
+    test = read_csv(spark, split_dir + "/test", LABELED_SCHEMA)
+    scored = predict(load_model(model_dir), test).collect()
+    assert len(scored) == test.count() and all(r["predicted_label"] in ("ai", "human") for r in scored)
