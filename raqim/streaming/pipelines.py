@@ -23,10 +23,16 @@ from raqim.operators.models import predict
 ROW_KEY = ("file_name", "row_in_file")
 
 
+def _present(stream: DataFrame, names: Sequence[str]) -> list[str]:
+    """The columns of ``names`` the stream has (files without a row number
+    are keyed by file name alone)."""
+    return [n for n in names if n in stream.columns]
+
+
 def score_stream(model: PipelineModel, stream: DataFrame, keep: Sequence[str] = (*ROW_KEY, "label")) -> DataFrame:
     """Score each arriving text with a fitted detector; rows without text are
     dropped, the label passes through unchanged and may be null."""
-    return predict(model, stream.filter(F.col("text").isNotNull()), keep=keep)
+    return predict(model, stream.filter(F.col("text").isNotNull()), keep=_present(stream, keep))
 
 
 def clean_stream_texts(stream: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def style_counts(stream: DataFrame) -> DataFrame:
     elongations, duals``; stateless."""
     texts = clean_stream_texts(stream)
     return texts.select(
-        *ROW_KEY,
+        *_present(stream, ROW_KEY),
         "label",
         F.size(tokens("text")).alias("tokens"),
         F.size(sentence_matches("text")).alias("sentences"),

@@ -128,3 +128,19 @@ def test_style_by_arrival_windows(spark, tmp_path):
     row = rows[0]
     # Seven cleaned texts (the copy file counts again); "كتابان قلمين" twice and "ثان" end in a dual suffix.
     assert row["texts"] == 7 and row["dual_share"] == pytest.approx(3 / 7) and row["mean_sentences"] == pytest.approx(4 / 7)
+
+
+
+def test_plain_label_text_files(spark, tmp_path, model_path):
+    from pyspark.sql import types as T
+
+    # A made-up file in the two-column layout: no row number, no landing stamp.
+    landing = tmp_path / "plain"
+    landing.mkdir()
+    (landing / "batch_1.csv").write_text('label,text\nai,"نص آلي"\n,"كتابان قلمين"\n', encoding="utf-8")
+    schema = T.StructType([T.StructField("label", T.StringType()), T.StructField("text", T.StringType())])
+    stream = read_text_stream(spark, str(landing), schema=schema)
+    assert stream.columns == ["file_name", "arrived_at", "label", "text"]
+    scored = sp.drain(sp.score_stream(mdl.load_model(model_path), stream), str(tmp_path / "o"), str(tmp_path / "c"))
+    assert scored.columns == ["file_name", "label", "prediction", "predicted_label", "score"]
+    assert sorted(r["label"] or "" for r in scored.collect()) == ["", "ai"]
