@@ -5,7 +5,8 @@ Each job reads its input from a path, writes its output under another path
 
     python -m raqim.plans.jobs <job> --input PATH --output PATH [--lexicon PATH]
 
-Report jobs read a labelled CSV folder (``doc_id,label,text`` with a header);
+Report jobs read a labelled CSV folder (``doc_id,label,text`` or ``label,text``
+with a header);
 model jobs read the train and test folders written by ``split_corpus_files``.
 """
 
@@ -16,6 +17,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from raqim.operators import corpus as corpus_ops
 from raqim.operators import evaluation
@@ -38,12 +40,29 @@ def _read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("token", "pos")
 
 
+PLAIN_SCHEMA = T.StructType([T.StructField("label", T.StringType()), T.StructField("text", T.StringType())])
+
+
+def read_corpus_input(spark: SparkSession, input_path: str) -> DataFrame:
+    """The labelled CSV at ``input_path`` as ``doc_id, label, text``.
+
+    Files with the header ``doc_id,label,text`` are read as they are; files
+    with only ``label,text`` get ids once, written under the shared folder so
+    every later step sees the same ids.  Only the header line is read to tell
+    the two apart."""
+    header = [c.strip() for c in spark.read.option("header", "true").csv(input_path).columns]
+    if "doc_id" in header:
+        return read_labeled_csv(spark, input_path)
+    plain = read_csv(spark, input_path, PLAIN_SCHEMA)
+    return corpus_ops.with_doc_ids(plain, work_dir(spark, "corpus-with-ids"))
+
+
 def _clean_input(spark: SparkSession, input_path: str) -> DataFrame:
-    return corpus_ops.clean_corpus(read_labeled_csv(spark, input_path))
+    return corpus_ops.clean_corpus(read_corpus_input(spark, input_path))
 
 
 def _valid_input(spark: SparkSession, input_path: str) -> DataFrame:
-    return corpus_ops.drop_invalid(read_labeled_csv(spark, input_path))
+    return corpus_ops.drop_invalid(read_corpus_input(spark, input_path))
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:

@@ -91,3 +91,15 @@ def test_train_detector_saves_a_loadable_model(spark, tmp_path):
     test = read_csv(spark, split_dir + "/test", LABELED_SCHEMA)
     scored = predict(load_model(model_dir), test).collect()
     assert len(scored) == test.count() and all(r["predicted_label"] in ("ai", "human") for r in scored)
+
+
+
+def test_plain_label_text_input(spark, tmp_path):
+    # A made-up CSV in the two-column layout, without document ids.
+    src = tmp_path / "plain"
+    src.mkdir()
+    (src / "part-0.csv").write_text('label,text\nai,"كتابان قلمين."\nhuman,"نص. آخر!"\n', encoding="utf-8")
+    out = jobs.sentence_report(spark, str(src), str(tmp_path / "sentences"))
+    assert sorted((r["label"], r["sentence_sample"]) for r in out.collect()) == [
+        ("ai", "كتابان قلمين."), ("human", "آخر!"), ("human", "نص.")
+    ]
