@@ -5,7 +5,8 @@ from __future__ import annotations
 import functools
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from raqim.llm.common import slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Words whose ids a worker process remembers; at this many it starts afresh.
-REMEMBERED_WORDS = 500_000
+# Words whose ids a worker process remembers.
+REMEMBERED_WORDS = 700_000
+# Byte-level tokenizers write each byte as a character: most as the one of that
+# number, and these, which don't print, as the ones from U+0121 on.
+BYTE_LETTERS = {byte: 0x121 + i for i, byte in enumerate([*range(0x7F, 0xA1), 0xAD])}
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -31,29 +35,62 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 @functools.lru_cache(maxsize=1)
 def text_encoder(definition: str) -> Callable[[list[str | None]], list[bytes]]:
     """A function from texts to their ids as little-endian unsigned 32-bit bytes.
 
-    The tokenizer never joins characters across white space, so a text's ids
-    are those of its space-separated parts in order.  Most parts repeat, and
-    each distinct one is encoded once.  A null text has no ids.
+    With a tokenizer that drops white space, a text's ids are those of its
+    space-separated words in order.  Most words repeat, and the ids of the first
+    REMEMBERED_WORDS are kept.  New words of plain letters go straight to the
+    tokenizer's model, if that gives what the whole tokenizer does.  Both are
+    tried out first, and any other tokenizer encodes whole texts.  A null text
+    has no ids.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
+    model = tokenizer.model
+
+    def whole(texts: list[str]) -> list[bytes]:
+        return [_packed(found.ids) for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def letters(word: str) -> bytes:
+        plain = word.lower()
+        if not plain.isascii():
+            plain = plain.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return _packed([token.id for token in model.tokenize(plain)])
+
+    text = "Some Words, été\nÀ côté façade weiß"
+    if b"".join(whole(text.split())) != whole([text])[0]:
+        return lambda texts: whole([text or "" for text in texts])
+    direct = all(letters(word) == whole([word])[0] for word in text.replace(",", "").split())
+    marks = dict(zip(".,", whole([".", ","]), strict=True))
     known: dict[str, bytes] = {}
 
+    def learn(words: list[str]) -> None:
+        others = []
+        for word in words:
+            stem, mark = (word[:-1], marks[word[-1]]) if word[-1:] in marks else (word, b"")
+            if direct and stem.isalpha() and max(stem) <= "ÿ":
+                known[word] = letters(stem) + mark
+            else:
+                others.append(word)
+        known.update(zip(others, whole(others), strict=True))
+
     def encode(texts: list[str | None]) -> list[bytes]:
         parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
         new = list(set().union(*parts) - known.keys())
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = list(set().union(*parts))
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in parts]
+        learn(new)
+        found = [b"".join(map(known.__getitem__, words)) for words in parts]
+        if len(known) > REMEMBERED_WORDS:
+            for word in new:
+                del known[word]
+        return found
 
     return encode
 
@@ -110,7 +147,7 @@ def write_token_ids(
         .option("parquet.dictionary.page.size", str(1 << 20))
         .option("parquet.block.size", str(row_group_bytes))
         .option("parquet.page.size", str(page_bytes))
-        .option("compression", "zstd")
+        .option("compression", "snappy")
         .parquet(path)
     )
 
