@@ -14,11 +14,12 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from raqim.operators.models import load_model
 from raqim.session import build_session
 from raqim.streaming.pipelines import score_stream, start_append
-from raqim.streaming.source import read_text_stream
+from raqim.streaming.source import LANDED_SCHEMA, read_text_stream
 
 
 def stream_prediction(
@@ -30,11 +31,13 @@ def stream_prediction(
     max_files_per_trigger: int = 100,
     trigger_seconds: int | None = None,
     timeout: float | None = None,
+    schema: T.StructType = LANDED_SCHEMA,
 ) -> DataFrame:
     """Score every new text in ``input_path`` with the saved detector and
-    return the output table as it stands when the query stops."""
+    return the output table as it stands when the query stops.  ``schema``
+    gives the columns of the files in their order."""
     model = load_model(model_path)
-    scored = score_stream(model, read_text_stream(spark, input_path, max_files_per_trigger=max_files_per_trigger))
+    scored = score_stream(model, read_text_stream(spark, input_path, schema, max_files_per_trigger))
     query = start_append(
         scored, output_path, checkpoint, available_now=trigger_seconds is None, trigger_seconds=trigger_seconds
     )
@@ -55,12 +58,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--max-files-per-trigger", type=int, default=100)
     parser.add_argument("--trigger-seconds", type=int)
     parser.add_argument("--timeout", type=float, help="seconds to run a continuous query before stopping it")
+    parser.add_argument(
+        "--columns",
+        default=",".join(LANDED_SCHEMA.fieldNames()),
+        help="columns of the files in their order, such as label,text (default: %(default)s)",
+    )
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     spark = build_session("raqim-stream-prediction", args.master)
+    known = {field.name: field for field in LANDED_SCHEMA}
+    schema = T.StructType([known.get(name, T.StructField(name, T.StringType())) for name in args.columns.split(",")])
     out = stream_prediction(
         spark, args.model, args.input, args.output, args.checkpoint,
-        args.max_files_per_trigger, args.trigger_seconds, args.timeout,
+        args.max_files_per_trigger, args.trigger_seconds, args.timeout, schema,
     )
     print(f"{out.count()} scored rows in {args.output}")
     return 0

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from raqim.functions.text import clean_text, dual_matches, elongation_matches, sentence_matches, strip_space, tokens
 from raqim.operators.common import LABELS, count_where
 from raqim.operators.models import predict
+from raqim.sources.outputs import has_files
 
 ROW_KEY = ("file_name", "row_in_file")
 
@@ -68,13 +69,15 @@ def sentence_totals(stream: DataFrame) -> DataFrame:
     )
 
 
-def style_by_arrival(stream: DataFrame, window: str = "1 day", watermark: str = "6 hours") -> DataFrame:
+def style_by_arrival(stream: DataFrame, window: str = "1 day", watermark: str | None = None) -> DataFrame:
     """Running per-window style counts of arriving texts, windows by landing
     time: ``window_start, window_end, texts, elongated, dual, sentences``
     (texts with at least one elongation or dual word, and their sentence
-    total).  The watermark lets Spark drop the state of windows that can no
-    longer change, so state stays bounded however long the stream runs."""
-    texts = clean_stream_texts(stream).withWatermark("arrived_at", watermark)
+    total).  State is one row per window.  A ``watermark`` lets Spark drop old
+    windows, but then texts that arrive later than it are left out."""
+    texts = clean_stream_texts(stream)
+    if watermark:
+        texts = texts.withWatermark("arrived_at", watermark)
     per_text = texts.select(
         "arrived_at",
         (F.size(elongation_matches("text")) > 0).alias("has_elongation"),
@@ -134,6 +137,13 @@ def scored_tallies(scored: DataFrame, positive: str = "human", labels: Sequence[
 # ---------------------------------------------------------------------- sinks
 
 
+def _require_matching(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """A new checkpoint starts again at batch 0, which an output of earlier
+    batches would take for one it already has."""
+    if has_files(spark, path) and not has_files(spark, checkpoint):
+        raise ValueError(f"{path} holds the output of another checkpoint than {checkpoint}; give both anew or neither")
+
+
 def start_append(
     stream: DataFrame,
     path: str,
@@ -144,6 +154,7 @@ def start_append(
 ) -> StreamingQuery:
     """Append ``stream`` to a file sink with its own checkpoint.  With
     ``available_now`` the query processes what is there and stops."""
+    _require_matching(stream.sparkSession, path, checkpoint)
     writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -186,6 +197,7 @@ def start_running_totals(
 ) -> StreamingQuery:
     """Run a streaming aggregation in update mode; every micro-batch appends
     the keys it changed to ``path`` with a ``batch_id`` column."""
+    _require_matching(aggregated.sparkSession, path, checkpoint)
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)

@@ -31,21 +31,22 @@ def read_text_stream(
     path: str,
     schema: T.StructType = LANDED_SCHEMA,
     max_files_per_trigger: int | None = 100,
-    max_file_age: str | None = None,
+    max_file_age: str = "36500d",
 ) -> DataFrame:
     """A streaming frame of ``file_name`` plus the ``schema`` columns.
 
     ``max_files_per_trigger`` bounds each micro-batch; the schema is fixed, one
     header is skipped per file and multi-line quoted fields are read whole.
     When ``schema`` has no ``arrived_at``, the file's modification time is used.
+    A ``file_name`` in ``schema`` is the partition column of folders named
+    ``file_name=...``; otherwise it is the file's own name.  Files are read
+    however old they are: a copy may keep the time of its original.
     """
-    reader = spark.readStream.schema(schema).options(**READ_OPTIONS)
+    reader = spark.readStream.schema(schema).options(**READ_OPTIONS).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     stream = reader.csv(path)
-    cols = [F.col("_metadata.file_name").alias("file_name")]
+    cols = [] if "file_name" in schema.fieldNames() else [F.col("_metadata.file_name").alias("file_name")]
     if "arrived_at" not in schema.fieldNames():
         cols.append(F.col("_metadata.file_modification_time").alias("arrived_at"))
     return stream.select(*cols, *schema.fieldNames())

@@ -144,3 +144,32 @@ def test_plain_label_text_files(spark, tmp_path, model_path):
     scored = sp.drain(sp.score_stream(mdl.load_model(model_path), stream), str(tmp_path / "o"), str(tmp_path / "c"))
     assert scored.columns == ["file_name", "label", "prediction", "predicted_label", "score"]
     assert sorted(r["label"] or "" for r in scored.collect()) == ["", "ai"]
+
+
+def test_old_late_and_reused(spark, tmp_path):
+    # A copy that kept the time of its original, years ago, next to a fresh file.
+    landing = str(tmp_path / "in")
+    _land(landing, [FILES[0]])
+    counts = lambda out, checkpoint: sp.running_totals(
+        sp.label_counts(read_text_stream(spark, landing)), str(tmp_path / out), str(tmp_path / checkpoint), ["label"]
+    )
+    assert sum(r["rows"] for r in counts("t", "c").collect()) == 2
+    _land(landing, [("old.csv", 1_000_000_000, FILES[2][2])])
+    assert sum(r["rows"] for r in counts("t", "c").collect()) == 3
+    with pytest.raises(ValueError, match="another checkpoint"):
+        counts("t", "new-checkpoint")
+    sp.drain(read_text_stream(spark, landing), str(tmp_path / "rows"), str(tmp_path / "c2"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        sp.drain(read_text_stream(spark, landing), str(tmp_path / "rows"), str(tmp_path / "c3"))
+
+
+def test_style_windows_keep_late_texts(spark, tmp_path):
+    landing = tmp_path / "in"
+    landing.mkdir()
+    for number, day in enumerate((20, 25, 1)):  # the last text comes weeks late
+        path = landing / f"{number}.csv"
+        path.write_text(f"row_in_file,arrived_at,label,text\n1,2027-01-{day:02}T08:00:00.000000Z,ai,x\n", encoding="utf-8")
+        os.utime(path, (1_800_000_000 + number, 1_800_000_000 + number))
+    stream = read_text_stream(spark, str(landing), max_files_per_trigger=1)
+    totals = sp.running_totals(sp.style_by_arrival(stream), str(tmp_path / "t"), str(tmp_path / "c"), ["window_start", "window_end"])
+    assert sum(r["texts"] for r in totals.collect()) == 3
