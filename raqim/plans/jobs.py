@@ -1,13 +1,14 @@
 """Batch jobs with command-line entry points.
 
-Each job reads its input from a path, writes its output under another path
-(replacing earlier output) and returns its result as a DataFrame.  Run one with
+Each job reads its input from a path, writes its output under another path and
+returns its result as a DataFrame.  It replaces output of the same run only and
+stops at a folder it did not write.  Run one with
 
     python -m raqim.plans.jobs <job> --input PATH --output PATH [--lexicon PATH]
 
-Report jobs read a labelled CSV folder (``doc_id,label,text`` or ``label,text``
-with a header);
-model jobs read the train and test folders written by ``split_corpus_files``.
+Report jobs read a labelled CSV folder whose header names ``label`` and ``text``,
+such as the one ``label_raw_records`` writes; model jobs read train and test
+folders of the same form, such as those of ``split_corpus_files``.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from raqim.operators import corpus as corpus_ops
 from raqim.operators import evaluation
@@ -27,9 +27,10 @@ from raqim.operators import models as mdl
 from raqim.operators import stylometry as sty
 from raqim.operators import vectorize as vec
 from raqim.operators import words
-from raqim.operators.common import count_where
+from raqim.operators.common import count_where, spread
 from raqim.session import build_session, work_dir
-from raqim.sources.csv import LABELED_SCHEMA, read_csv, read_labeled_csv, write_csv, write_report
+from raqim.sources.csv import header_schema, read_csv, write_csv, write_report
+from raqim.sources.outputs import require_writable
 
 
 def _join(base: str, *parts: str) -> str:
@@ -40,21 +41,20 @@ def _read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("token", "pos")
 
 
-PLAIN_SCHEMA = T.StructType([T.StructField("label", T.StringType()), T.StructField("text", T.StringType())])
-
-
 def read_corpus_input(spark: SparkSession, input_path: str) -> DataFrame:
-    """The labelled CSV at ``input_path`` as ``doc_id, label, text``.
+    """The labelled CSV at ``input_path`` as ``doc_id, label, text``, columns
+    found by their names in the header.
 
-    Files with the header ``doc_id,label,text`` are read as they are; files
-    with only ``label,text`` get ids once, written under the shared folder so
-    every later step sees the same ids.  Only the header line is read to tell
-    the two apart."""
-    header = [c.strip() for c in spark.read.option("header", "true").csv(input_path).columns]
-    if "doc_id" in header:
-        return read_labeled_csv(spark, input_path)
-    plain = read_csv(spark, input_path, PLAIN_SCHEMA)
-    return corpus_ops.with_doc_ids(plain, work_dir(spark, "corpus-with-ids"))
+    The CSV is parsed once, into a table under the shared folder.  A multi-line
+    CSV file is read by one task however large it is, so its rows are first
+    spread over all cores.  Rows without a ``doc_id`` column get ids there, which
+    every later step then sees."""
+    schema = header_schema(spark, input_path)
+    rows, path = spread(read_csv(spark, input_path, schema)), work_dir(spark, "corpus")
+    if "doc_id" not in schema.fieldNames():
+        return corpus_ops.with_doc_ids(rows.select("label", "text"), path)
+    rows.select("doc_id", "label", "text").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _clean_input(spark: SparkSession, input_path: str) -> DataFrame:
@@ -161,8 +161,7 @@ def tfidf_report(spark: SparkSession, input_path: str, output_path: str) -> Data
 
 
 def _read_split(spark: SparkSession, split_path: str, name: str) -> DataFrame:
-    rows = read_csv(spark, _join(split_path, name), LABELED_SCHEMA)
-    return rows.dropna(subset=["label", "text"])
+    return read_corpus_input(spark, _join(split_path, name)).dropna(subset=["label", "text"])
 
 
 def _print_metrics(df: DataFrame) -> None:
@@ -182,6 +181,7 @@ def _metrics_row(scored: DataFrame, model, name: str) -> DataFrame:
 def logistic_baseline(spark: SparkSession, split_path: str, output_path: str) -> DataFrame:
     """Fit logistic regression on the train set, score the test set, report
     accuracy, weighted F1 and ROC AUC, and write label and prediction."""
+    require_writable(spark, output_path)
     scored_all, models = _fit_and_score(spark, split_path, ["logistic"])
     scored = evaluation.one_model(scored_all, "logistic")
     report = _metrics_row(scored, models["logistic"], "logistic")
@@ -194,6 +194,7 @@ def logistic_baseline(spark: SparkSession, split_path: str, output_path: str) ->
 def forest_and_svm_models(spark: SparkSession, split_path: str, output_path: str) -> DataFrame:
     """Fit a random forest and a linear SVM, report metrics and write both
     sets of test predictions."""
+    require_writable(spark, output_path)
     scored_all, models = _fit_and_score(spark, split_path, ["forest", "svm"])
     out = None
     for name in ("forest", "svm"):
@@ -210,6 +211,7 @@ def forest_and_svm_models(spark: SparkSession, split_path: str, output_path: str
 def model_evaluation(spark: SparkSession, split_path: str, output_path: str) -> DataFrame:
     """Fit all three detectors on one feature table and report accuracy,
     weighted F1, ROC AUC and named confusion cells for each."""
+    require_writable(spark, output_path)
     scored_all, models = _fit_and_score(spark, split_path, list(mdl.DETECTORS))
     rows = evaluation.comparison(scored_all, models)
     write_csv(rows, output_path)
@@ -221,6 +223,7 @@ def train_detector(spark: SparkSession, split_path: str, output_path: str, kind:
     """Fit one detector on the train set and save the whole fitted pipeline
     (features, classifier and label names) at ``output_path`` for the
     streaming job; returns its test-set predictions."""
+    require_writable(spark, output_path)
     train, test = _read_split(spark, split_path, "train"), _read_split(spark, split_path, "test")
     model = mdl.fit_detector(train, kind)
     mdl.save_model(model, output_path)

@@ -53,6 +53,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
+def header_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The columns that the first line of the CSV at ``path`` names, in its
+    order: known ones with their types and all others as strings."""
+    types = {"doc_id": T.LongType(), "record_id": T.LongType(), "row_in_file": T.IntegerType(), "arrived_at": T.TimestampType()}
+    names = [name.strip() for name in spark.read.option("header", "true").csv(path).columns]
+    return T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in names])
+
+
 def read_labeled_csv(spark: SparkSession, path: str, schema: T.StructType = LABELED_SCHEMA) -> DataFrame:
     """Read a labelled corpus written as CSV (``doc_id, label, text`` by default)."""
     return read_csv(spark, path, schema)

@@ -3,8 +3,11 @@
 import glob
 import os
 
+import pytest
+
 from raqim.plans import jobs
 from raqim.sources.csv import LABELED_SCHEMA, read_csv, write_csv
+from raqim.streaming import jobs as stream_jobs
 from tests.conftest import corpus_frame
 
 # Made-up labelled rows; texts are nonsense built from the style rules.
@@ -103,3 +106,41 @@ def test_plain_label_text_input(spark, tmp_path):
     assert sorted((r["label"], r["sentence_sample"]) for r in out.collect()) == [
         ("ai", "كتابان قلمين."), ("human", "آخر!"), ("human", "نص.")
     ]
+
+
+def _abstracts(n):
+    # Made-up abstracts: machine texts repeat one phrase, human ones another.
+    return [(i, f"كتابان قلمين {i}.", *[f"نص آلي {i} {kind}." for kind in "abcd"]) for i in range(n)]
+
+
+@pytest.mark.parametrize("plain", [False, True])
+def test_jobs_chain_from_input_to_stream(spark, tmp_path, plain):
+    """From raw records, or from files with only label and text, to stream scores."""
+    at = lambda name: str(tmp_path / name)
+    if plain:
+        rows = [(label, text) for row in _abstracts(30) for label, text in zip(("human", "ai", "ai", "ai", "ai"), row[1:], strict=True)]
+        write_csv(spark.createDataFrame(rows, "label string, text string"), at("labeled"))
+    else:
+        columns = "record_id long, original_abstract string, " + ", ".join(f"generated_{kind} string" for kind in "abcd")
+        spark.createDataFrame(_abstracts(30), columns).write.parquet(at("raw"))
+        jobs.main(["label_raw_records", "--input", at("raw"), "--output", at("labeled")])
+    jobs.main(["sentence_report", "--input", at("labeled"), "--output", at("sentences")])
+    jobs.main(["split_corpus_files", "--input", at("labeled"), "--output", at("split")])
+    jobs.main(["train_detector", "--input", at("split"), "--output", at("model"), "--kind", "logistic"])
+    (tmp_path / "taken").mkdir()
+    (tmp_path / "taken" / "file").touch()
+    with pytest.raises(FileExistsError):
+        jobs.logistic_baseline(spark, at("split"), at("taken"))
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "one.csv").write_text('label,text\nhuman,"كتابان قلمين 3."\n,"نص آلي 5 a."\n', encoding="utf-8")
+    stream_jobs.main(
+        ["--model", at("model"), "--input", at("landing"), "--output", at("scores"), "--checkpoint", at("check"), "--columns", "label,text"]
+    )
+    assert sorted(r["predicted_label"] for r in spark.read.parquet(at("scores")).collect()) == ["ai", "human"]
+
+
+def test_one_large_file_is_spread_before_cleaning(spark, tmp_path):
+    path = str(tmp_path / "labeled")
+    write_csv(corpus_frame(spark, [(i, "ai", f"text {i}") for i in range(400)]).coalesce(1), path)
+    rows = jobs.read_corpus_input(spark, path)
+    assert len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism and rows.count() == 400
