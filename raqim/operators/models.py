@@ -26,11 +26,14 @@ from raqim.sources.outputs import remember, written_this_run
 DETECTORS = ("logistic", "forest", "svm")
 SEED = 42
 
-# Rows per task when fitting.  Gradient-based fits run one distributed pass per
-# optimiser step, so their tasks should be large enough to outweigh per-task
-# overhead; tree fits do much more work per pass and gain from more tasks.
+# Labelled rows a fit uses at most; of more, a fixed share is drawn by hash.
+MAX_FIT_ROWS = 1_000_000
+# Partitions of the feature table.  A forest draws its samples in each, so they
+# are the same whatever cluster it is fitted on.
+FIT_PARTITIONS = 16
+# Gradient-based fits run one distributed pass per optimiser step, so their
+# tasks should be large enough to outweigh per-task overhead.
 LINEAR_ROWS_PER_TASK = 50_000
-TREE_ROWS_PER_TASK = 1_000
 LINEAR = ("logistic", "svm")
 
 
@@ -70,17 +73,32 @@ def classifier(kind: str, seed: int = SEED):
 
 
 def fit_detectors(
-    train: DataFrame, kinds: Sequence[str] = DETECTORS, num_features: int = NUM_FEATURES, seed: int = SEED
+    train: DataFrame,
+    kinds: Sequence[str] = DETECTORS,
+    num_features: int = NUM_FEATURES,
+    seed: int = SEED,
+    max_rows: int = MAX_FIT_ROWS,
+    partitions: int = FIT_PARTITIONS,
 ) -> dict[str, PipelineModel]:
     """Fit the label index and TF-IDF on ``train`` once, then each detector on
     one persisted feature table; return one full pipeline per detector.
 
     The text is tokenised and hashed in a single pass into a persisted table
     of sparse term counts; the label index, the IDF and the features all come
-    from that table, so no later step reads the text again."""
+    from that table, so no later step reads the text again.
+
+    Every optimiser step passes over all training rows.  Of more than
+    ``max_rows`` about that many are therefore used, drawn by a hash of the whole
+    row.  The same hash places and orders the rows in ``partitions``
+    partitions, so equal rows give equal models however they arrive."""
     spark = train.sparkSession
     term_stages = [tokenizer(), hashing_tf(num_features)]
-    counts = PipelineModel(stages=term_stages).transform(train.select("label", "text")).select("label", "tf")
+    chosen = train.select("label", "text", F.xxhash64(*train.columns).alias("row_key"))
+    available = train.count()
+    if available > max_rows:
+        chosen = chosen.filter(F.pmod("row_key", F.lit(1_000_000)) < int(1_000_000 * max_rows / available))
+    chosen = chosen.repartition(partitions, "row_key").sortWithinPartitions("row_key", "text")
+    counts = PipelineModel(stages=term_stages).transform(chosen).select("label", "tf")
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     features = None
     try:
@@ -92,14 +110,7 @@ def fit_detectors(
         features = features.persist(StorageLevel.MEMORY_AND_DISK)
         rows = features.count()
         counts.unpersist()
-        have = features.rdd.getNumPartitions()
-        cores = spark.sparkContext.defaultParallelism
-        if any(k not in LINEAR for k in kinds) and have < cores and rows > TREE_ROWS_PER_TASK * have:
-            wide = features.repartition(min(cores, -(-rows // TREE_ROWS_PER_TASK))).persist(StorageLevel.MEMORY_AND_DISK)
-            features.unpersist()
-            features = wide
-            have = features.rdd.getNumPartitions()
-        narrow = features.coalesce(max(1, min(have, -(-rows // LINEAR_ROWS_PER_TASK))))
+        narrow = features.coalesce(max(1, min(partitions, -(-rows // LINEAR_ROWS_PER_TASK))))
 
         def fit_one(kind: str):
             return classifier(kind, seed).fit(narrow if kind in LINEAR else features)

@@ -86,3 +86,21 @@ def test_quality_at_larger_scale(spark, sf01_dir):
         assert metrics.accuracy(one).first()[0] >= acc_floor
         assert metrics.roc_auc(one, positive).first()[0] >= auc_floor
     scored.unpersist()
+
+
+def test_fits_do_not_depend_on_partitions(spark):
+    rows = [(i, "ai" if i % 3 else "human", f"نص {i % 7} {i % 11} " + ("آلي" if i % 3 and i % 5 else "قلمين")) for i in range(300)]
+    train = spark.createDataFrame(rows, "doc_id long, label string, text string")
+    scores = [
+        sorted(map(tuple, mdl.predict(mdl.fit_detector(train.repartition(n), "forest"), train).collect())) for n in (4, 8)
+    ]
+    assert scores[0] == scores[1]
+
+
+def test_fits_use_a_bounded_share(spark):
+    rows = [(i, "ai" if i % 2 else "human", f"نص {i}") for i in range(2000)]
+    train = spark.createDataFrame(rows, "doc_id long, label string, text string")
+    model = mdl.fit_detectors(train, ["forest"], max_rows=500)["forest"]
+    idf = next(stage for stage in model.stages if hasattr(stage, "numDocs"))
+    assert 350 < idf.numDocs < 650
+    assert mdl.predict(model, train).count() == 2000
