@@ -3,15 +3,14 @@ hitters in bounded memory and approximate distinct counts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raqim.functions.text import bigrams, tokens
 from raqim.operators.common import LABELS, with_all_labels
-from raqim.session import work_dir
 
 
 def word_counts(corpus: DataFrame, by_label: bool = False) -> DataFrame:
@@ -45,53 +44,24 @@ def top_words(counts: DataFrame, k: int = 20, by: Sequence[str] = ("label",), it
     )
 
 
-def _misra_gries(counters: int):
-    """A per-partition Misra-Gries summary with at most ``counters`` entries.
-
-    Texts arrive in Arrow batches; pandas splits them at white space (Python's
-    ``str.split()`` breaks at exactly the characters ``patterns.TOKEN``
-    excludes) and counts the words.  The counts merge into the running
-    counters; whenever more than ``counters`` words are held, all counts drop
-    by the (counters+1)-th largest count and non-positive ones go.  Every
-    decrement of d removes at least d*(counters+1) from the total, so a word's
-    count is under-estimated by at most n/(counters+1) for n words seen.  The
-    partition's word total n travels as one extra row with a null word."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            words = batch["text"].str.split().explode().dropna()
-            if words.empty:
-                continue
-            seen += len(words)
-            held = held.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(held) > counters:
-                cut = held.nlargest(counters + 1).iloc[-1]
-                held = held[held > cut] - cut
-        words_out = [*held.index.astype(object), None]
-        yield pd.DataFrame({"word": words_out, "count": [*held.to_numpy(dtype="int64"), seen]})
-
-    return summarise
-
-
 def heavy_hitters(corpus: DataFrame, phi: float = 0.001, epsilon: float = 0.0001) -> DataFrame:
     """Words whose count is at least ``phi`` of all tokens, with estimates
-    within ``epsilon`` of the total, from summaries of bounded size.
-
-    Each task keeps at most ceil(1/epsilon) counters and reports its token
-    total; the summaries are summed by word (the under-estimates add up to at
-    most epsilon*N) in a small written table, and a word is reported when its
-    estimate reaches (phi - epsilon)*N.  Every true heavy hitter is reported,
-    and no word below (phi - epsilon)*N.  The corpus is tokenised once."""
-    spark = corpus.sparkSession
-    counters = int(-(-1 // epsilon))
-    summaries = corpus.select("text").mapInPandas(_misra_gries(counters), "word string, count long")
-    path = work_dir(spark, "word-summaries")
-    summaries.groupBy("word").agg(F.sum("count").cast("double").alias("estimated_count")).write.parquet(path)
-    merged = spark.read.parquet(path)
-    total = merged.filter(F.col("word").isNull()).select(F.coalesce(F.max("estimated_count"), F.lit(0.0))).scalar()
-    return merged.filter(F.col("word").isNotNull() & (F.col("estimated_count") >= F.lit(phi - epsilon) * total))
+    within ``epsilon`` of the total, from sketches of bounded size.
+
+    A frequent-items sketch with a table of m entries, three quarters of them in
+    use, overestimates a count by at most 3.5/m of the total.  So a word is
+    reported when its estimate reaches ``phi`` of all tokens: every true heavy
+    hitter is, and no word below ``phi - epsilon``."""
+    tracked = math.ceil(0.75 * 3.5 / epsilon)
+    words = corpus.select(F.explode(tokens("text")).alias("word"))
+    top = F.expr(f"approx_top_k(word, {min(tracked, math.ceil(1 / (phi - epsilon)))}, {tracked})")
+    found = words.agg(top.alias("top"), F.count("*").alias("total"))
+    return (
+        found.select(F.explode("top").alias("top"), "total")
+        .filter(F.col("top.count") >= phi * F.col("total"))
+        .select("top.item", F.col("top.count").cast("double").alias("estimated_count"))
+        .withColumnRenamed("item", "word")
+    )
 
 
 def approx_distinct_words(corpus: DataFrame, rsd: float = 0.01, labels: Sequence[str] = LABELS) -> DataFrame:
