@@ -44,8 +44,7 @@ def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> Da
     """Mark ``df`` for broadcast only after checking it holds at most
     ``row_limit`` rows; a larger table is left to a shuffled join, where
     adaptive execution splits skewed keys."""
-    rows = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if rows <= row_limit else df
+    return F.broadcast(df) if df.count() <= row_limit else df
 
 
 def count_where(condition: Column) -> Column:

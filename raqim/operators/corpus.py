@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raqim.functions.text import clean_text, strip_space
-from raqim.operators.common import LABELS, bounded_broadcast, with_all_labels
+from raqim.operators.common import LABELS, bounded_broadcast, count_where, with_all_labels
+from raqim.session import work_dir
 
 SPLITS = ("train", "validation", "test")
 
@@ -105,17 +106,14 @@ def label_conflicts(corpus: DataFrame) -> DataFrame:
     the rows of those candidates are then grouped by their full text, so a
     hash collision can never merge two different texts and the corpus text is
     never shuffled whole."""
+    spark, path = corpus.sparkSession, work_dir(corpus.sparkSession, "conflict-candidates")
     keyed = corpus.withColumn("_h", F.xxhash64("text"))
-    mixed = F.min("label") != F.max("label")
-    candidates = keyed.groupBy("_h").agg(mixed.alias("_mixed")).filter("_mixed").select("_h")
-    rows = keyed.join(bounded_broadcast(candidates), "_h", "left_semi")
-    grouped = rows.groupBy("text").agg(
-        F.count(F.when(F.col("label") == "ai", 1)).alias("ai_rows"),
-        F.count(F.when(F.col("label") == "human", 1)).alias("human_rows"),
-        mixed.alias("_mixed"),
-        F.min("doc_id").alias("first_doc_id"),
-    )
-    return grouped.filter("_mixed").select("text", "ai_rows", "human_rows", "first_doc_id")
+    per_label = [count_where(F.col("label") == label).alias(f"{label}_rows") for label in LABELS]
+    mixed = (F.col("ai_rows") > 0) & (F.col("human_rows") > 0)
+    keyed.groupBy("_h").agg(*per_label).filter(mixed).select("_h").write.parquet(path)
+    rows = keyed.join(bounded_broadcast(spark.read.parquet(path)), "_h", "left_semi")
+    grouped = rows.groupBy("text").agg(*per_label, F.min("doc_id").alias("first_doc_id"))
+    return grouped.filter(mixed).select("text", "ai_rows", "human_rows", "first_doc_id")
 
 
 def split_bucket(text: str = "text", seed: int = 42):
