@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raqim.llm.common import slices, stored
@@ -68,7 +69,48 @@ def spanning_links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
     return links
 
 
-def fingerprint_links(prints: DataFrame, distance: int = 4) -> DataFrame:
+def _segments(distance: int) -> list[int]:
+    """The masks of so few segments that two fingerprints which differ in at most
+    ``distance`` bits differ in at most one bit of some segment."""
+    count = distance // 2 + 1
+    cuts = [BITS * i // count for i in range(count + 1)]
+    return [(1 << high) - (1 << low) for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def _blanked(segment: int, bits: int) -> list[int]:
+    """``segment`` without each choice of ``bits`` of its bits, as signed longs."""
+    single = [1 << i for i in range(BITS) if segment >> i & 1]
+    masks = [segment - sum(chosen) for chosen in combinations(single, bits)]
+    return [mask - (1 << BITS) if mask >> (BITS - 1) else mask for mask in masks]
+
+
+def _file_under(masks: list[int], *within: str) -> Column:
+    """One entry for each mask: the hash of the mask and what it leaves of the
+    fingerprint.  Should two hashes be equal, a file has more to compare."""
+    longs = F.array(*map(F.lit, masks)).cast("array<bigint>")
+    return F.transform(longs, lambda mask: F.xxhash64(*within, mask, F.col("fingerprint").bitwiseAND(mask)))
+
+
+def _filed(prints: DataFrame, distance: int, most_in_file: int) -> DataFrame:
+    """``file, fingerprint`` for every file of each distinct fingerprint."""
+    segments = _segments(distance)
+    each = prints.select("fingerprint").distinct()
+    number = F.explode(F.array(*[F.struct(F.lit(i).alias("segment"), _file_under(_blanked(x, 1)).alias("files")) for i, x in enumerate(segments)]))
+    filed = each.select("fingerprint", number.alias("of")).select("of.segment", F.explode("of.files").alias("file"), "fingerprint")
+    if len(segments) == 1:
+        return filed.select("file", "fingerprint")
+    large = stored(filed.groupBy("file").count().where(F.col("count") > most_in_file).select("file"), "large-files")
+    if large.isEmpty():
+        return filed.select("file", "fingerprint")
+    finer = F.lit(None).cast("array<bigint>")
+    for i in range(len(segments)):
+        others = [mask for j, other in enumerate(segments) if j != i for mask in _blanked(other, distance // (len(segments) - 1))]
+        finer = F.when(F.col("segment") == i, _file_under(others, "file")).otherwise(finer)
+    split = filed.join(large, "file", "left_semi").select(F.explode(finer).alias("file"), "fingerprint")
+    return filed.join(large, "file", "left_anti").select("file", "fingerprint").union(split)
+
+
+def fingerprint_links(prints: DataFrame, distance: int = 4, most_in_file: int = 1_000_000) -> DataFrame:
     """Links ``a, b`` between the distinct ``fingerprint`` values of ``prints``,
     enough to join all that differ in at most ``distance`` bits.
 
@@ -78,15 +120,10 @@ def fingerprint_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     segment with every one of its bits blanked, 64 entries whatever the
     distance, and only fingerprints in one file are compared, in full.  A file
     of many near copies yields a spanning tree and not all of its pairs.
+
+    A file with more than ``most_in_file`` fingerprints is split by the other
+    segments, one of which again has few differing bits to blank.
     """
-    segments = distance // 2 + 1
-    cuts = [BITS * i // segments for i in range(segments + 1)]
-    entries = []
-    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-        segment = F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-        for bit in range(high - low):
-            file = (low + bit) << 40  # segments have fewer than 40 bits
-            entries.append(segment.bitwiseAND(F.lit(~(1 << bit))).bitwiseOR(F.lit(file)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def linked(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
@@ -115,9 +152,7 @@ def fingerprint_links(prints: DataFrame, distance: int = 4) -> DataFrame:
             yield linked(*map(np.concatenate, zip(*held, strict=True)))
 
     return (
-        prints.select("fingerprint")
-        .distinct()
-        .select(F.explode(F.array(*entries)).alias("file"), "fingerprint")
+        _filed(prints, distance, most_in_file)
         .repartition("file")
         .sortWithinPartitions("file")
         .mapInArrow(compare, "a long, b long")

@@ -147,7 +147,8 @@ def test_near_duplicates(spark):
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
 
 
-def test_links_join_all_fingerprints_within_distance(spark):
+@pytest.mark.parametrize("most_in_file", [2, 1_000_000])
+def test_links_join_all_fingerprints_within_distance(spark, most_in_file):
     draw = random.Random(3)
     values = {draw.getrandbits(64) for _ in range(300)}
     for value in list(values)[:80]:  # chains of near fingerprints
@@ -167,7 +168,7 @@ def test_links_join_all_fingerprints_within_distance(spark):
         for b in values[i + 1 :]:
             if (a ^ b).bit_count() <= 4:
                 root[find(b)] = find(a)
-    links = simhash.fingerprint_links(spark.createDataFrame(signed, "fingerprint long"), 4)
+    links = simhash.fingerprint_links(spark.createDataFrame(signed, "fingerprint long"), 4, most_in_file)
     found = {row.node % 2**64: row.root for row in simhash.connected_components(links).collect()}
     classes = Counter((find(value), found.get(value, "alone" + str(value))) for value in values)
     assert len(classes) == len({find(value) for value in values})
