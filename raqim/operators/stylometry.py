@@ -109,3 +109,36 @@ def text_features(corpus: DataFrame) -> DataFrame:
         F.size(elongation_matches("text")).alias("elongations"),
         F.size(dual_matches("text")).alias("duals"),
     )
+
+
+def text_variety(corpus: DataFrame) -> DataFrame:
+    """How varied each document is: ``doc_id, label, tokens, distinct_tokens,
+    single_tokens`` (those that occur once), and the mean and standard deviation
+    of its sentence lengths in tokens, null without a sentence."""
+    found = corpus.select(
+        "doc_id",
+        "label",
+        F.sort_array(tokens("text")).alias("words"),
+        F.transform(sentence_matches("text"), lambda sentence: F.size(tokens(sentence)).cast("long")).alias("lengths"),
+    )
+    repeated = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.when(a == b, a))
+    total = lambda of: F.aggregate("lengths", F.lit(0).cast("long"), lambda sum_, n: sum_ + of(n))
+    sums = found.select(
+        "doc_id",
+        "label",
+        F.size("words").alias("tokens"),
+        F.size(F.array_distinct("words")).alias("distinct_tokens"),
+        F.size(F.array_distinct(F.array_compact(repeated))).alias("repeated"),
+        F.nullif(F.size("lengths"), F.lit(0)).alias("n"),
+        total(lambda n: n).alias("total"),
+        total(lambda n: n * n).alias("squares"),
+    )
+    return sums.select(
+        "doc_id",
+        "label",
+        "tokens",
+        "distinct_tokens",
+        (F.col("distinct_tokens") - F.col("repeated")).alias("single_tokens"),
+        F.round(F.col("total") / F.col("n"), 4).alias("mean_length"),
+        F.round(F.sqrt(F.expr("n * squares - total * total")) / F.col("n"), 4).alias("length_deviation"),
+    )

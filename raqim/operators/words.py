@@ -70,3 +70,28 @@ def approx_distinct_words(corpus: DataFrame, rsd: float = 0.01, labels: Sequence
     words = corpus.select("label", F.explode(tokens("text")).alias("word"))
     est = words.groupBy("label").agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
     return with_all_labels(corpus.sparkSession, est, ["distinct_words"], labels)
+
+
+def distinctive_words(counts: DataFrame) -> DataFrame:
+    """How strongly each word tells the two labels apart: ``word, ai_count,
+    human_count, log_likelihood`` (of its frequencies, against the same rate
+    under both labels) and ``typical_of``, the label that uses it more.
+
+    ``counts`` holds ``label, word, count``."""
+    both = counts.groupBy("word").agg(
+        *[F.coalesce(F.sum(F.when(F.col("label") == label, F.col("count"))), F.lit(0)).alias(f"{label}_count") for label in LABELS]
+    )
+    totals = counts.agg(*[F.coalesce(F.sum(F.when(F.col("label") == label, F.col("count"))), F.lit(0)).alias(f"{label}_total") for label in LABELS])
+    both_counts, both_totals = F.expr("ai_count + human_count"), F.expr("ai_total + human_total")
+
+    def term(label: str):
+        seen = F.col(f"{label}_count")
+        return F.when(seen > 0, seen * F.log(seen * both_totals / (F.col(f"{label}_total") * both_counts))).otherwise(F.lit(0.0))
+
+    more = F.expr("cast(ai_count as double) * human_total - cast(human_count as double) * ai_total")
+    return both.crossJoin(F.broadcast(totals)).select(  # one row of totals
+        "word",
+        *[f"{label}_count" for label in LABELS],
+        F.round(F.greatest(2 * (term("ai") + term("human")), F.lit(0.0)), 4).alias("log_likelihood"),
+        F.when(more > 0, "ai").when(more < 0, "human").alias("typical_of"),
+    )

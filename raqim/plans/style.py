@@ -10,7 +10,7 @@ from raqim.functions.text import dual_matches, elongation_matches, ratio_half_up
 from raqim.operators import lexicon as lex
 from raqim.operators import stylometry as sty
 from raqim.operators.common import with_all_labels
-from raqim.plans.inputs import SQL_CLEAN, SQL_SPACE, SQL_TOKENS, clean, lexicon, lexicon_with_lemmas
+from raqim.plans.inputs import SQL_CLEAN, SQL_SPACE, SQL_TOKEN, SQL_TOKENS, clean, lexicon, lexicon_with_lemmas
 from raqim.session import work_dir
 
 _LABELS_SQL = "(VALUES ('ai'), ('human')) l(label)"
@@ -268,3 +268,17 @@ MORPHOLOGICAL_VERB_ANALYSIS_SQL = (
     "list_sort(list_distinct(list(lemma) FILTER (WHERE lemma IS NOT NULL))) AS lemmas "
     "FROM morph_lexicon GROUP BY token) a ON a.token = t.token"
 )
+
+
+def text_variety(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary richness and spread of sentence lengths of each document."""
+    return sty.text_variety(clean(spark, data_dir))
+
+
+TEXT_VARIETY_SQL = (
+    "SELECT doc_id, label, CAST(len(t) AS INTEGER), CAST(len(list_distinct(t)) AS INTEGER), "
+    "CAST(coalesce(len(list_filter(map_values(list_histogram(t)), lambda n: n = 1)), 0) AS INTEGER), "
+    "round(list_avg(s), 4), round(list_stddev_pop(s), 4) FROM (SELECT doc_id, label, "
+    f"regexp_extract_all(text, '{SQL_TOKEN}') AS t, list_transform(regexp_extract_all(text, '{_SENTENCE_SQL}'), "
+    f"lambda x: len(regexp_extract_all(x, '{SQL_TOKEN}'))) AS s FROM ({SQL_CLEAN}))"
+)

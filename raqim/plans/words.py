@@ -63,3 +63,20 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_words_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_words(clean(spark, data_dir))
+
+
+def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that set machine and human texts apart."""
+    return ops.distinctive_words(ops.word_counts(clean(spark, data_dir), by_label=True))
+
+
+DISTINCTIVE_WORDS_SQL = (
+    "SELECT word, a, b, round(greatest(2 * (CASE WHEN a > 0 THEN a * ln(a * (ta + tb) / (ta * (a + b))) ELSE 0 END + "
+    "CASE WHEN b > 0 THEN b * ln(b * (ta + tb) / (tb * (a + b))) ELSE 0 END), 0), 4), "
+    "CASE WHEN a * tb > b * ta THEN 'ai' WHEN a * tb < b * ta THEN 'human' END FROM (SELECT word, "
+    "CAST(sum(CASE WHEN label = 'ai' THEN count ELSE 0 END) AS BIGINT) AS a, "
+    "CAST(sum(CASE WHEN label = 'human' THEN count ELSE 0 END) AS BIGINT) AS b "
+    f"FROM ({WORD_COUNTS_BY_LABEL_SQL}) GROUP BY word), (SELECT "
+    "CAST(sum(CASE WHEN label = 'ai' THEN count ELSE 0 END) AS DOUBLE) AS ta, "
+    f"CAST(sum(CASE WHEN label = 'human' THEN count ELSE 0 END) AS DOUBLE) AS tb FROM ({WORD_COUNTS_BY_LABEL_SQL}))"
+)
