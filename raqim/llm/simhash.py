@@ -94,7 +94,9 @@ def _file_under(masks: list[int], *within: str) -> Column:
 def _filed(prints: DataFrame, distance: int, most_in_file: int) -> DataFrame:
     """``file, fingerprint`` for every file of each distinct fingerprint."""
     segments = _segments(distance)
-    each = prints.select("fingerprint").distinct()
+    # A fingerprint is small and has many files: few partitions would become large ones.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = prints.select("fingerprint").distinct().repartition(tasks, F.xxhash64("fingerprint"))
     number = F.explode(F.array(*[F.struct(F.lit(i).alias("segment"), _file_under(_blanked(x, 1)).alias("files")) for i, x in enumerate(segments)]))
     filed = each.select("fingerprint", number.alias("of")).select("of.segment", F.explode("of.files").alias("file"), "fingerprint")
     if len(segments) == 1:
