@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import IDF, IndexToString, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from raqim.operators import metrics
 from raqim.operators import models as mdl
 from raqim.operators.common import count_where
+from raqim.operators.vectorize import hashing_tf, tokenizer
 from raqim.session import work_dir
 
 
@@ -82,3 +88,86 @@ def model_agreement(train: DataFrame, test: DataFrame, kinds: Sequence[str] = md
     """Fit the detectors on ``train`` and measure pairwise agreement on ``test``."""
     scored_all, models = score_all(train, test, kinds)
     return agreement(scored_all, list(models))
+
+
+def _together(spark, work: Callable, items: Sequence[str]) -> list:
+    """``work`` on each of a few ``items`` from concurrent threads: fits are chains
+    of small jobs, which then share the cluster."""
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(work), items))
+
+
+def compare_feature_sets(train: DataFrame, test: DataFrame, style: Sequence[str], positive: str = "human") -> DataFrame:
+    """What the numeric ``style`` columns add to the words of a text: the test
+    metrics of a linear SVM on style alone, on TF-IDF alone and on both, as
+    ``features, test_rows, accuracy, f1, roc_auc``.  The SVM standardises its
+    features, so their scales don't matter."""
+    spark = train.sparkSession
+    chosen = mdl.fitting_rows(train)
+    labels = mdl.fit_label_indexer(chosen)
+    features = Pipeline(
+        stages=[
+            tokenizer(),
+            hashing_tf(),
+            IDF(inputCol="tf", outputCol="tfidf"),
+            VectorAssembler(inputCols=list(style), outputCol="style"),
+            VectorAssembler(inputCols=["tfidf", "style"], outputCol="both"),
+        ]
+    ).fit(chosen)
+    sets = ("style", "tfidf", "both")
+    table = features.transform(labels.transform(chosen)).select("label_index", *sets).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = table.count()
+        narrow = table.coalesce(max(1, min(mdl.FIT_PARTITIONS, -(-rows // mdl.LINEAR_ROWS_PER_TASK))))
+        fitted = _together(spark, lambda name: mdl.classifier("svm").setFeaturesCol(name).fit(narrow), sets)
+    finally:
+        table.unpersist()
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels.labels)
+    models = {name: PipelineModel(stages=[*features.stages, model, naming]) for name, model in zip(sets, fitted)}
+    path = work_dir(spark, "feature-set-scores")
+    mdl.predict_many(models, test, keep=("label",)).write.parquet(path)
+    scored_all, out = spark.read.parquet(path), None
+    for name, model in models.items():
+        scored = one_model(scored_all, name, keep=("label",)).withColumn("score", mdl.score_toward(model, positive))
+        row = spark.range(1).select(
+            F.lit(name).alias("features"),
+            scored.agg(F.count("*")).scalar().alias("test_rows"),
+            metrics.accuracy(scored).scalar().alias("accuracy"),
+            metrics.weighted_f1(scored).scalar().alias("f1"),
+            metrics.roc_auc(scored, positive).scalar().alias("roc_auc"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def leave_one_origin_out(
+    split_df: DataFrame, generated: Sequence[str], original: str = "original_abstract", machine: str = "ai"
+) -> DataFrame:
+    """Whether a detector recognises texts of a generator it never saw.
+
+    ``split_df`` holds ``origin, label, text, split``.  For each origin in
+    ``generated`` a linear SVM, its label index and its IDF are fitted on the
+    train rows of all others; it then scores the test rows of that origin and of
+    ``original``.  Returns ``origin, test_human, test_ai, false_alarms, detected,
+    roc_auc``."""
+    spark = split_df.sparkSession
+
+    def leave_out(origin: str) -> DataFrame:
+        model = mdl.fit_detector(split_df.filter((F.col("split") == "train") & (F.col("origin") != origin)), "svm")
+        test = split_df.filter((F.col("split") == "test") & F.col("origin").isin(origin, original))
+        path = work_dir(spark, "left-out-scores")
+        mdl.predict(model, test, keep=("label",)).withColumn("score", mdl.score_toward(model, machine)).write.parquet(path)
+        scored = spark.read.parquet(path)
+        is_machine, accused = F.col("label") == machine, F.col("predicted_label") == machine
+        area = metrics.roc_auc(scored, machine).scalar()
+        return scored.agg(
+            count_where(~is_machine).alias("test_human"),
+            count_where(is_machine).alias("test_ai"),
+            count_where(~is_machine & accused).alias("false_alarms"),
+            count_where(is_machine & accused).alias("detected"),
+        ).select(F.lit(origin).alias("origin"), "*", area.alias("roc_auc"))
+
+    first, *rest = _together(spark, leave_out, generated)
+    for row in rest:
+        first = first.unionByName(row)
+    return first

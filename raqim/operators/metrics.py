@@ -82,18 +82,14 @@ def _score_counts(scored: DataFrame, positive: str, label: str, score: str) -> D
     )
 
 
-def roc_auc(
-    scored: DataFrame, positive: str, label: str = "label", score: str = "score", buckets: int = 256
-) -> DataFrame:
-    """Exact area under the ROC curve of ``score`` for ``positive``: the chance a
-    random positive scores above a random negative, ties counting one half.
-    Null when either class is empty.
-
-    Rows collapse to distinct scores; ``buckets - 1`` quantile cut points (a
-    list bounded by the parameter, not by the data) split the score range into
-    ordered buckets, each
-    bucket computes its running negative count in its own task, and per-bucket
-    offsets (one row per bucket) complete the global running count."""
+def _ranked_scores(scored: DataFrame, positive: str, label: str, score: str, buckets: int) -> DataFrame:
+    """``s, p, n, below``: each distinct score with its positive and negative
+    rows, and the number of negative rows that score lower.
+
+    ``buckets - 1`` quantile cut points (a list bounded by the parameter, not by
+    the data) split the score range into ordered buckets, each bucket computes
+    its running negative count in its own task, and per-bucket offsets (one row
+    per bucket) complete the global running count."""
     counts = _score_counts(scored, positive, label, score)
     fractions = [i / buckets for i in range(1, buckets)]
     cut_values = counts.select(F.percentile_approx("s", fractions, 10_000)).first()[0] or []
@@ -110,9 +106,54 @@ def roc_auc(
         ).alias("offset"),
     )
     joined = bucketed.join(F.broadcast(offsets), "bucket")
-    credit = F.col("p").cast("double") * (F.col("offset") + F.col("below") + F.col("n") / 2.0)
+    return joined.select("s", "p", "n", (F.col("offset") + F.col("below")).alias("below"))
+
+
+def roc_auc(
+    scored: DataFrame, positive: str, label: str = "label", score: str = "score", buckets: int = 256
+) -> DataFrame:
+    """Exact area under the ROC curve of ``score`` for ``positive``: the chance a
+    random positive scores above a random negative, ties counting one half.
+    Null when either class is empty.  See ``_ranked_scores`` for how it scales."""
+    credit = F.col("p").cast("double") * (F.col("below") + F.col("n") / 2.0)
     pairs = F.sum("p").cast("double") * F.sum("n").cast("double")
-    return joined.agg(F.when(pairs > 0, F.sum(credit) / pairs).alias("roc_auc"))
+    return _ranked_scores(scored, positive, label, score, buckets).agg(F.when(pairs > 0, F.sum(credit) / pairs).alias("roc_auc"))
+
+
+def false_alarm_thresholds(
+    scored: DataFrame, positive: str = "ai", per_thousand: Sequence[int] = (1, 10, 50), buckets: int = 256
+) -> DataFrame:
+    """Thresholds that rarely accuse a negative row, and what they catch.
+
+    ``scored`` holds ``label, split`` and ``score``, toward ``positive``.  For
+    each entry of ``per_thousand`` the threshold is the lowest validation score
+    at which no larger share of the negative validation rows scores as high;
+    null if there is none, which accuses nobody.  The test rows only show what
+    it does.  Pass a written table, as it is read several times."""
+    validation, test = F.col("split") == "validation", F.col("split") == "test"
+    ranked = _ranked_scores(scored.filter(validation), positive, "label", "score", buckets)
+    negatives = scored.filter(validation & (F.col("label") != positive)).count()
+    accused = negatives - F.col("below")
+    found = ranked.agg(*[F.min(F.when(accused * 1000 <= most * negatives, F.col("s"))) for most in per_thousand]).first()
+    human, machine = F.col("label") != positive, F.col("label") == positive
+    groups = {
+        "validation_human": validation & human,
+        "validation_accused": validation & human,
+        "test_human": test & human,
+        "test_accused": test & human,
+        "test_ai": test & machine,
+        "detected": test & machine,
+    }
+
+    def row(most: int, threshold: float | None) -> Column:
+        hit = F.lit(False) if threshold is None else F.col("score") >= threshold
+        counts = [
+            count_where(group & hit if name in ("validation_accused", "test_accused", "detected") else group).alias(name)
+            for name, group in groups.items()
+        ]
+        return F.struct(F.lit(most).alias("max_per_thousand"), F.lit(threshold).cast("double").alias("threshold"), *counts)
+
+    return scored.agg(F.array(*map(row, per_thousand, found)).alias("rows")).select(F.inline("rows"))
 
 
 def approx_roc_auc(

@@ -17,7 +17,7 @@ from pyspark.util import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IDF, IndexToString, StringIndexer, StringIndexerModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raqim.operators.vectorize import NUM_FEATURES, hashing_tf, tokenizer
@@ -72,6 +72,20 @@ def classifier(kind: str, seed: int = SEED):
     raise ValueError(f"unknown detector {kind!r}; expected one of {DETECTORS}")
 
 
+def fitting_rows(train: DataFrame, max_rows: int = MAX_FIT_ROWS, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """The rows of ``train`` (with ``label`` and ``text``) that a fit uses.
+
+    Every optimiser step passes over all training rows.  Of more than
+    ``max_rows`` about that many are therefore used, drawn by a hash of the whole
+    row.  The same hash places and orders the rows in ``partitions``
+    partitions, so equal rows give equal models however they arrive."""
+    chosen = train.withColumn("row_key", F.xxhash64(*train.columns))
+    available = train.count()
+    if available > max_rows:
+        chosen = chosen.filter(F.pmod("row_key", F.lit(1_000_000)) < int(1_000_000 * max_rows / available))
+    return chosen.repartition(partitions, "row_key").sortWithinPartitions("row_key", "text")
+
+
 def fit_detectors(
     train: DataFrame,
     kinds: Sequence[str] = DETECTORS,
@@ -87,17 +101,10 @@ def fit_detectors(
     of sparse term counts; the label index, the IDF and the features all come
     from that table, so no later step reads the text again.
 
-    Every optimiser step passes over all training rows.  Of more than
-    ``max_rows`` about that many are therefore used, drawn by a hash of the whole
-    row.  The same hash places and orders the rows in ``partitions``
-    partitions, so equal rows give equal models however they arrive."""
+    See ``fitting_rows`` for ``max_rows`` and ``partitions``."""
     spark = train.sparkSession
     term_stages = [tokenizer(), hashing_tf(num_features)]
-    chosen = train.select("label", "text", F.xxhash64(*train.columns).alias("row_key"))
-    available = train.count()
-    if available > max_rows:
-        chosen = chosen.filter(F.pmod("row_key", F.lit(1_000_000)) < int(1_000_000 * max_rows / available))
-    chosen = chosen.repartition(partitions, "row_key").sortWithinPartitions("row_key", "text")
+    chosen = fitting_rows(train, max_rows, partitions)
     counts = PipelineModel(stages=term_stages).transform(chosen).select("label", "tf")
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     features = None
@@ -148,6 +155,11 @@ def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("doc_id"
     return scored.select(*keep, "prediction", "predicted_label", raw.getItem(1).alias("score"))
 
 
+def score_toward(model: PipelineModel, label: str) -> Column:
+    """The ``score`` of rows that ``predict`` returns, turned toward ``label``."""
+    return F.col("score") if class_labels(model)[1] == label else -F.col("score")
+
+
 def predict_many(models: dict[str, PipelineModel], df: DataFrame, keep: Sequence[str] = ("doc_id", "label")) -> DataFrame:
     """Score ``df`` with several detectors sharing one feature pipeline in a
     single pass: features are computed once and every classifier adds its own

@@ -8,11 +8,13 @@ of array sizes, aggregated map-side before the (tiny, per-label) shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raqim.functions.text import dual_matches, elongation_matches, sentence_matches, strip_space, tokens
-from raqim.operators.common import with_all_labels
+from raqim.functions.text import clean_text, dual_matches, elongation_matches, sentence_matches, strip_space, tokens
+from raqim.operators.common import count_where, with_all_labels
 
 
 def _explode_matches(corpus: DataFrame, matches: Column, item: str, count: str | None) -> DataFrame:
@@ -98,17 +100,46 @@ def dual_totals(corpus: DataFrame) -> DataFrame:
     return count_totals(per_doc, "n", "total_dual_words")
 
 
+# What is counted in a text without a lexicon.
+COUNTED = {"tokens": tokens, "sentences": sentence_matches, "elongations": elongation_matches, "duals": dual_matches}
+
+
 def text_features(corpus: DataFrame) -> DataFrame:
     """Per-document counts that need no lexicon: tokens, sentences, elongations
     and duals; a narrow projection, no shuffle."""
-    return corpus.select(
-        "doc_id",
-        "label",
-        F.size(tokens("text")).alias("tokens"),
-        F.size(sentence_matches("text")).alias("sentences"),
-        F.size(elongation_matches("text")).alias("elongations"),
-        F.size(dual_matches("text")).alias("duals"),
+    return corpus.select("doc_id", "label", *[F.size(matches("text")).alias(name) for name, matches in COUNTED.items()])
+
+
+def style_shift(records: DataFrame, original: str, generated: Sequence[str], id_column: str = "record_id") -> DataFrame:
+    """How each column of ``generated`` texts differs in style from the
+    ``original`` of the same record: ``origin, pairs``, the mean difference of
+    each count of ``text_features`` and ``shared_words``, the mean share of a
+    generated text's distinct tokens that its original has too.
+
+    Texts are cleaned, and a pair needs both of them.  Records that share
+    ``id_column`` count once.  The texts of a record are compared where they
+    are, so nothing is joined."""
+
+    def counted(name: str) -> Column:
+        text = clean_text(name)
+        return F.when(text != "", F.struct(tokens(text).alias("words"), *[F.size(find(text)).alias(n) for n, find in COUNTED.items()])).alias(name)
+
+    counts = records.dropDuplicates([id_column]).select(*map(counted, [original, *generated]))
+    pairs = F.array(*[F.struct(F.lit(name).alias("origin"), F.col(original).alias("old"), F.col(name).alias("new")) for name in generated])
+    distinct = F.nullif(F.size(F.array_distinct("new.words")), F.lit(0))
+    complete = F.col("old").isNotNull() & F.col("new").isNotNull()
+    per_origin = (
+        counts.select(F.inline(pairs))
+        .select(
+            "origin",
+            complete.alias("complete"),
+            *[(F.col(f"new.{name}") - F.col(f"old.{name}")).alias(f"{name}_shift") for name in COUNTED],
+            (F.size(F.array_intersect("new.words", "old.words")) / distinct).alias("shared_words"),
+        )
+        .groupBy("origin")
+        .agg(count_where(F.col("complete")).alias("pairs"), *[F.avg(F.when(F.col("complete"), F.col(name))).alias(name) for name in [*(f"{n}_shift" for n in COUNTED), "shared_words"]])
     )
+    return with_all_labels(records.sparkSession, per_origin.withColumnRenamed("origin", "label"), ["pairs"], generated).withColumnRenamed("label", "origin")
 
 
 def text_variety(corpus: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from raqim.plans import jobs
 from raqim.plans.corpus import SPLIT_CORPUS_SQL
 from raqim.plans.inputs import SQL_SPACE, valid
 from raqim.session import work_dir
-from raqim.sources.tables import read_table
+from raqim.sources.tables import read_table, table_path
 
 
 def split_valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +143,25 @@ def detection_rate_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("texts"), count_where(F.col("predicted_label") == "ai").alias("predicted_ai")
     )
     return agg.select("subject", "label", "texts", "predicted_ai", (F.col("predicted_ai") / F.col("texts")).alias("ai_share"))
+
+
+def false_alarm_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decision thresholds that rarely accuse human authors, and what they catch."""
+    return jobs.false_alarm_threshold(spark, table_path(data_dir, "labeled_texts"), work_dir(spark, "thresholds"))
+
+
+def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stylometric features add to the words of a text."""
+    return jobs.feature_set_comparison(
+        spark, table_path(data_dir, "labeled_texts"), work_dir(spark, "feature-sets"), table_path(data_dir, "morph_lexicon")
+    )
+
+
+def unseen_generator_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the detector recognises each generator when it never saw it."""
+    return jobs.unseen_generator_test(spark, table_path(data_dir, "abstract_records"), work_dir(spark, "unseen-generators"))
+
+
+def language_model_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test texts judged by two word-pair language models."""
+    return jobs.language_model_detector(spark, table_path(data_dir, "labeled_texts"), work_dir(spark, "language-models"))

@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import argparse
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raqim.operators import attribution
 from raqim.operators import corpus as corpus_ops
 from raqim.operators import evaluation
 from raqim.operators import lexicon as lex
@@ -28,6 +30,7 @@ from raqim.operators import stylometry as sty
 from raqim.operators import vectorize as vec
 from raqim.operators import words
 from raqim.operators.common import count_where, spread
+from raqim.plans.style import profile
 from raqim.session import build_session, work_dir
 from raqim.sources.csv import header_schema, read_csv, write_csv, write_report
 from raqim.sources.outputs import require_writable
@@ -43,12 +46,15 @@ def _read_lexicon(spark: SparkSession, path: str) -> DataFrame:
 
 def read_corpus_input(spark: SparkSession, input_path: str) -> DataFrame:
     """The labelled CSV at ``input_path`` as ``doc_id, label, text``, columns
-    found by their names in the header.
+    found by their names in the header.  A path that ends in ``.parquet`` is
+    read as a Parquet table with these columns.
 
     The CSV is parsed once, into a table under the shared folder.  A multi-line
     CSV file is read by one task however large it is, so its rows are first
     spread over all cores.  Rows without a ``doc_id`` column get ids there, which
     every later step then sees."""
+    if input_path.endswith(".parquet"):
+        return spread(spark.read.parquet(input_path).select("doc_id", "label", "text"), "doc_id")
     schema = header_schema(spark, input_path)
     rows, path = spread(read_csv(spark, input_path, schema)), work_dir(spark, "corpus")
     if "doc_id" not in schema.fieldNames():
@@ -82,16 +88,18 @@ def label_raw_records(spark: SparkSession, input_path: str, output_path: str, in
     return _write_and_read(corpus_ops.label_raw_records(raw), output_path)
 
 
-def split_corpus_files(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def split_corpus_files(
+    spark: SparkSession, input_path: str, output_path: str, columns: Sequence[str] = ("doc_id", "label", "text")
+) -> DataFrame:
     """Split the valid corpus 70/15/15 by text hash and write ``train``,
-    ``validation`` and ``test`` CSV folders that read back unchanged."""
+    ``validation`` and ``test`` CSV folders of ``columns`` that read back unchanged."""
     split_df = corpus_ops.split_corpus(_valid_input(spark, input_path))
     staged = work_dir(spark, "split-stage")
     # Partitioned by split, so each CSV folder below reads only its own rows.
     split_df.write.partitionBy("split").parquet(staged)
     split_df = spark.read.parquet(staged)
     for name in corpus_ops.SPLITS:
-        write_csv(split_df.filter(F.col("split") == name).select("doc_id", "label", "text"), _join(output_path, name))
+        write_csv(split_df.filter(F.col("split") == name).select(*columns), _join(output_path, name))
     sizes = corpus_ops.split_sizes(split_df)
     for row in sizes.collect():
         print(f"{row['split']}\t{row['label']}\t{row['records']}")
@@ -230,6 +238,16 @@ def train_detector(spark: SparkSession, split_path: str, output_path: str, kind:
     return mdl.predict(mdl.load_model(output_path), test)
 
 
+def evaluate_and_save(spark: SparkSession, split_path: str, metrics_path: str, model_path: str) -> DataFrame:
+    """Fit all three detectors on the train set, report their test metrics and
+    save the linear SVM."""
+    scored_all, models = _fit_and_score(spark, split_path, list(mdl.DETECTORS))
+    rows = _write_and_read(evaluation.comparison(scored_all, models), metrics_path)
+    _print_metrics(rows)
+    mdl.save_model(models["svm"], model_path)
+    return rows
+
+
 def rate_by_origin(scored: DataFrame, machine_label: str = "ai") -> DataFrame:
     """Per source column: texts scored, how many judged machine-written, share."""
     agg = scored.groupBy("origin").agg(
@@ -259,6 +277,55 @@ def raw_to_metrics(spark: SparkSession, input_path: str, output_path: str, input
     return read_csv(spark, _join(output_path, "metrics"), report.schema)
 
 
+# ------------------------------------------------------------- detector studies
+
+
+def _part(split_df: DataFrame, name: str) -> DataFrame:
+    return split_df.filter(F.col("split") == name)
+
+
+def false_alarm_threshold(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Decision thresholds of the linear SVM that accuse at most 1, 10 and 50 in
+    a thousand human authors of the validation set, and what they catch."""
+    require_writable(spark, output_path)
+    split_df = corpus_ops.split_corpus(_valid_input(spark, input_path))
+    model = mdl.fit_detector(_part(split_df, "train"), "svm")
+    staged = work_dir(spark, "held-out-scores")
+    held_out = mdl.predict(model, split_df.filter(F.col("split") != "train"), keep=("label", "split"))
+    held_out.withColumn("score", mdl.score_toward(model, "ai")).write.parquet(staged)
+    return _write_and_read(metrics.false_alarm_thresholds(spark.read.parquet(staged)), output_path)
+
+
+def feature_set_comparison(spark: SparkSession, input_path: str, output_path: str, lexicon_path: str) -> DataFrame:
+    """Test metrics of the linear SVM on style features, on words and on both."""
+    require_writable(spark, output_path)
+    corpus = _clean_input(spark, input_path)
+    features = ["sentences", "elongations", "duals", "verbs", "diversity_ratio"]
+    styled = corpus.join(profile(corpus, _read_lexicon(spark, lexicon_path)).select("doc_id", *features), "doc_id")
+    staged = work_dir(spark, "styled-corpus")
+    corpus_ops.split_corpus(styled).write.parquet(staged)
+    split_df = spark.read.parquet(staged)
+    return _write_and_read(evaluation.compare_feature_sets(_part(split_df, "train"), _part(split_df, "test"), features), output_path)
+
+
+def unseen_generator_test(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet") -> DataFrame:
+    """Leave out each generator of the raw records in turn, fit the linear SVM on
+    the others and report how well it recognises the one it never saw."""
+    require_writable(spark, output_path)
+    staged = work_dir(spark, "labeled-records")
+    labeled = corpus_ops.label_raw_records(spark.read.format(input_format).load(input_path))
+    corpus_ops.split_corpus(labeled).write.parquet(staged)
+    generated = [column for column, label in corpus_ops.RAW_TEXT_LABELS.items() if label == "ai"]
+    return _write_and_read(evaluation.leave_one_origin_out(spark.read.parquet(staged), generated), output_path)
+
+
+def language_model_detector(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Judge each test text by which label's word-pair model it surprises less."""
+    require_writable(spark, output_path)
+    split_df = corpus_ops.split_corpus(_clean_input(spark, input_path))
+    return _write_and_read(attribution.language_model_verdicts(_part(split_df, "train"), _part(split_df, "test")), output_path)
+
+
 # ------------------------------------------------------------- command line
 
 _CSV_JOBS = {
@@ -275,8 +342,11 @@ _CSV_JOBS = {
     "label_raw_records": label_raw_records,
     "raw_to_metrics": raw_to_metrics,
     "train_detector": train_detector,
+    "false_alarm_threshold": false_alarm_threshold,
+    "unseen_generator_test": unseen_generator_test,
+    "language_model_detector": language_model_detector,
 }
-_LEXICON_JOBS = {"verb_report": verb_report, "entity_report": entity_report}
+_LEXICON_JOBS = {"verb_report": verb_report, "entity_report": entity_report, "feature_set_comparison": feature_set_comparison}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -284,7 +354,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted([*_CSV_JOBS, *_LEXICON_JOBS]))
     parser.add_argument("--input", required=True, help="input folder or file")
     parser.add_argument("--output", required=True, help="new output folder (an existing one is left alone and the job stops)")
-    parser.add_argument("--lexicon", help="Parquet lexicon (token, pos) for verb and entity reports")
+    parser.add_argument("--lexicon", help="Parquet lexicon (token, pos) for jobs that look words up")
     parser.add_argument("--kind", choices=mdl.DETECTORS, default="svm", help="detector for train_detector")
     parser.add_argument("--master", help="Spark master URL when not set by spark-submit")
     args = parser.parse_args(argv)

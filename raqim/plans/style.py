@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raqim.functions.text import dual_matches, elongation_matches, ratio_half_up, sentence_matches
+from raqim.operators import attribution
 from raqim.operators import lexicon as lex
 from raqim.operators import stylometry as sty
 from raqim.operators.common import with_all_labels
-from raqim.plans.inputs import SQL_CLEAN, SQL_SPACE, SQL_TOKEN, SQL_TOKENS, clean, lexicon, lexicon_with_lemmas
+from raqim.operators.corpus import RAW_TEXT_LABELS
+from raqim.plans.inputs import ABSTRACT_RECORDS, SQL_CLEAN, SQL_SPACE, SQL_TOKEN, SQL_TOKENS, clean, lexicon, lexicon_with_lemmas
 from raqim.session import work_dir
+from raqim.sources.tables import read_table
 
 _LABELS_SQL = "(VALUES ('ai'), ('human')) l(label)"
 _SENTENCE_SQL = r"[^.!\x{061F}]+[.!\x{061F}]+"
@@ -282,3 +285,34 @@ TEXT_VARIETY_SQL = (
     f"regexp_extract_all(text, '{SQL_TOKEN}') AS t, list_transform(regexp_extract_all(text, '{_SENTENCE_SQL}'), "
     f"lambda x: len(regexp_extract_all(x, '{SQL_TOKEN}'))) AS s FROM ({SQL_CLEAN}))"
 )
+
+
+def delta_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document attributed to machine or human style by Burrows's Delta."""
+    return attribution.delta_attribution(clean(spark, data_dir))
+
+
+def generator_style_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each generator's abstracts differ in style from the human originals."""
+    generated = [column for column, label in RAW_TEXT_LABELS.items() if label == "ai"]
+    return sty.style_shift(read_table(spark, data_dir, ABSTRACT_RECORDS), "original_abstract", generated)
+
+
+_RAW_TEXT_SQL = f"nullif(trim(trim({{}}, '{SQL_SPACE}'), '\"'), '')"
+# DuckDB's patterns can't state elongations and duals, so these two are left out.
+GENERATOR_SHIFT_WITHOUT_PATTERNS_SQL = (
+    "WITH pairs AS (SELECT DISTINCT record_id, origin, "
+    f"{_RAW_TEXT_SQL.format('original_abstract')} AS old, {_RAW_TEXT_SQL.format('text')} AS new FROM "
+    "(UNPIVOT (SELECT record_id, original_abstract, generated_a, generated_b, generated_c, generated_d FROM abstract_records) "
+    "ON generated_a, generated_b, generated_c, generated_d INTO NAME origin VALUE text)), "
+    "counted AS (SELECT origin, "
+    + ", ".join(
+        f"len(regexp_extract_all({side}, '{SQL_TOKEN}')) AS {side}_tokens, regexp_extract_all({side}, '{SQL_TOKEN}') AS {side}_words, "
+        f"len(regexp_extract_all({side}, '{_SENTENCE_SQL}')) AS {side}_sentences"
+        for side in ("old", "new")
+    )
+    + " FROM pairs WHERE old IS NOT NULL AND new IS NOT NULL) "
+    "SELECT origin, count(*) AS pairs, avg(new_tokens - old_tokens) AS tokens_shift, avg(new_sentences - old_sentences) AS sentences_shift, "
+    "avg(len(list_intersect(list_distinct(new_words), old_words)) / nullif(len(list_distinct(new_words)), 0)) AS shared_words "
+    "FROM counted GROUP BY origin"
+)

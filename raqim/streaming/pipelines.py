@@ -134,6 +134,35 @@ def scored_tallies(scored: DataFrame, positive: str = "human", labels: Sequence[
     )
 
 
+def score_deliveries(model: PipelineModel, stream: DataFrame) -> DataFrame:
+    """Score every arriving row, whether it has a text or not: ``file_name,
+    row_in_file, arrived_at, has_text, predicted_label``."""
+    texts = stream.withColumn("has_text", F.col("text").isNotNull()).na.fill("", ["text"])
+    return predict(model, texts, keep=(*ROW_KEY, "arrived_at", "has_text")).drop("prediction", "score")
+
+
+def machine_share_by_hour(scored: DataFrame, machine: str = "ai", resent: str = "_copy.csv") -> DataFrame:
+    """How much of the text that arrived in each UTC hour is judged machine-written:
+    ``hour, texts, predicted_ai, ai_share``, from ``score_deliveries``.
+
+    A file whose name ends in ``resent`` sends another one again.  Of the rows
+    with one number in both, the one that arrived first counts, and the
+    original's on a tie."""
+    is_copy = F.endswith("file_name", F.lit(resent))
+    original = F.when(is_copy, F.expr(f"concat(left(file_name, length(file_name) - {len(resent)}), '.csv')")).otherwise(F.col("file_name"))
+    first = F.min(F.struct("arrived_at", is_copy.alias("is_copy"), "has_text", "predicted_label"))
+    hour_us = 3_600_000_000
+    hour = F.timestamp_micros(F.floor(F.unix_micros("first.arrived_at") / hour_us) * hour_us)
+    per_hour = (
+        scored.groupBy(original.alias("file"), "row_in_file")
+        .agg(first.alias("first"))
+        .filter("first.has_text")
+        .groupBy(hour.alias("hour"))
+        .agg(F.count("*").alias("texts"), count_where(F.col("first.predicted_label") == machine).alias("predicted_ai"))
+    )
+    return per_hour.withColumn("ai_share", F.col("predicted_ai") / F.col("texts"))
+
+
 # ---------------------------------------------------------------------- sinks
 
 

@@ -7,13 +7,13 @@ import os
 import duckdb
 import pytest
 
-from raqim.plans import corpus, detectors, style, words
+from raqim.plans import corpus, detectors, streams, style, words
 
-TABLES = ["labeled_texts", "abstract_records", "stream_texts", "morph_lexicon"]
+TABLES = ["labeled_texts", "abstract_records", "stream_texts", "stream_progress", "morph_lexicon"]
 
 
 def _pairs():
-    for module in (corpus, detectors, style, words):
+    for module in (corpus, detectors, streams, style, words):
         for name in sorted(vars(module)):
             if name.endswith("_SQL") and callable(getattr(module, name[:-4].lower(), None)):
                 yield pytest.param(getattr(module, name[:-4].lower()), getattr(module, name), id=name[:-4].lower())
