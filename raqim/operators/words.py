@@ -81,7 +81,8 @@ def distinctive_words(counts: DataFrame) -> DataFrame:
     both = counts.groupBy("word").agg(
         *[F.coalesce(F.sum(F.when(F.col("label") == label, F.col("count"))), F.lit(0)).alias(f"{label}_count") for label in LABELS]
     )
-    totals = counts.agg(*[F.coalesce(F.sum(F.when(F.col("label") == label, F.col("count"))), F.lit(0)).alias(f"{label}_total") for label in LABELS])
+    total = lambda label: F.coalesce(F.sum(F.when(F.col("label") == label, F.col("count"))), F.lit(0)).alias(f"{label}_total")
+    totals = counts.agg(F.struct(*map(total, LABELS))).scalar()
     both_counts, both_totals = F.expr("ai_count + human_count"), F.expr("ai_total + human_total")
 
     def term(label: str):
@@ -89,7 +90,7 @@ def distinctive_words(counts: DataFrame) -> DataFrame:
         return F.when(seen > 0, seen * F.log(seen * both_totals / (F.col(f"{label}_total") * both_counts))).otherwise(F.lit(0.0))
 
     more = F.expr("cast(ai_count as double) * human_total - cast(human_count as double) * ai_total")
-    return both.crossJoin(F.broadcast(totals)).select(  # one row of totals
+    return both.withColumn("totals", totals).select("*", "totals.*").select(
         "word",
         *[f"{label}_count" for label in LABELS],
         F.round(F.greatest(2 * (term("ai") + term("human")), F.lit(0.0)), 4).alias("log_likelihood"),
