@@ -118,11 +118,10 @@ def certify_cutoffs(measured: DataFrame, max_false: float = 0.02, error: float =
             F.expr("coalesce(sum(count) filter (where not good and level > cutoff), 0)").alias("caught"),
         )
     )
-    tests = tested.agg(F.count("*").alias("tests"))
+    tests = tested.agg(F.count("*")).scalar()
     gain = F.expr("caught / greatest(n_poor, 1) - lost / greatest(n_good, 1)")
     return (
-        tested.crossJoin(F.broadcast(tests))  # a single row
-        .where((_at_most("lost", "n_good", max_false / len(RULES)) <= error / F.col("tests")) & (gain > 0))
+        tested.where((_at_most("lost", "n_good", max_false / len(RULES)) <= error / tests) & (gain > 0))
         .groupBy("stratum")
         .pivot("rule", list(RULES))
         .agg(F.max_by("cutoff", F.struct(gain, "cutoff")))
