@@ -62,10 +62,13 @@ def remove_repeated_passages(documents: DataFrame, one_in: int = 2) -> DataFrame
         .select("hash", "first_id")
     )
     in_document = Window.partitionBy("id", "text_hash", "hash").orderBy("place")
+    # Single lines match nothing.  They carry a number of their document, as one
+    # shared key for all of them would put them into one task.
+    key = F.when(several_lines, F.xxhash64("chunk")).otherwise(F.coalesce("id", "text_hash"))
     places = (
-        pieces.select("id", "text_hash", "place", F.when(several_lines, F.xxhash64("chunk")).alias("hash"))
+        pieces.select("id", "text_hash", "place", key.alias("hash"), F.coalesce(several_lines, F.lit(False)).alias("several"))
         .distinct()
-        .join(repeated, "hash", "left")
+        .join(repeated.withColumnRenamed("hash", "of_hash"), F.col("several") & (F.col("hash") == F.col("of_hash")), "left")
         .repartition("id", "text_hash")
         .withColumn("earlier", F.row_number().over(in_document) > 1)
         .select(
