@@ -2,95 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Between chunks and in place of a U+0001 of the text; neither can arise otherwise.
-CHUNK_END, ESCAPED = "\x01\x03", "\x01\x02"
+from raqim.llm.common import stored
 
 
-def chunks(text: Column, one_in: int = 2) -> Column:
-    """Cut ``text`` into chunks of whole lines, an array that gives the text
-    again when joined by line ends (with U+0001 escaped).
-
-    A chunk ends after a line if the rolling hash of that line and the one
-    before it is a multiple of ``one_in``.  Boundaries thus depend on nearby
-    lines only: a passage is cut alike wherever it stands, but for its ends.
-    """
-    lines = F.split(F.replace(text, F.lit("\x01"), F.lit(ESCAPED)), "\n")
-    hashed = F.transform(lines, lambda line: F.struct(line.alias("line"), F.xxhash64(line).alias("hash")))
-    rolled = F.zip_with(
-        hashed,
-        F.concat(F.array(F.lit(None).cast("struct<line:string,hash:bigint>")), hashed),
-        lambda line, before: F.concat(
-            line["line"], F.when(F.pmod(F.xxhash64(before["hash"], line["hash"]), F.lit(one_in)) == 0, CHUNK_END).otherwise("\n")
+def line_pairs(documents: DataFrame) -> DataFrame:
+    """Every two successive non-blank lines of each ``text``: ``id, text_hash``,
+    the numbers ``start`` and ``end`` of the two lines, and their ``digest``."""
+    numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
+    rows = documents.select(
+        F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), F.filter(numbered, lambda each: each["line"].rlike(r"\S")).alias("lines")
+    )
+    # The zipped array has one element too many at either end, without a digest.
+    pairs = F.zip_with(
+        F.concat(F.array(F.lit(None).cast("struct<at:int,line:string>")), "lines"),
+        "lines",
+        lambda before, line: F.struct(
+            before["at"].alias("start"),
+            line["at"].alias("end"),
+            F.unhex(F.sha2(F.concat(before["line"], F.lit("\n"), line["line"]), 256)).alias("digest"),
         ),
     )
-    # The zipped array has one element too many, a null, which the join leaves out.
-    joined = F.array_join(rolled, "")
-    return F.split(F.regexp_replace(joined, "(\n|\x01\x03)$", ""), CHUNK_END)
+    return rows.select("id", "text_hash", F.inline(pairs)).where("digest is not null")
+
+
+def _without(text: Column, ranges: Column) -> Column:
+    """``text`` without the lines in ``ranges`` (structs ``start, end``)."""
+    gone = F.flatten(F.transform(ranges, lambda each: F.sequence(each["start"], each["end"])))
+    # As a lambda's argument the lines are split once, not for every line that stays.
+    return F.transform(
+        F.array(F.split(text, "\n")),
+        lambda lines: F.array_join(
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda at: F.get(lines, at)), "\n"
+        ),
+    )[0]
 
 
-def remove_repeated_passages(documents: DataFrame, one_in: int = 2) -> DataFrame:
-    """Remove from ``text`` every chunk of two or more non-blank lines that
+def remove_repeated_passages(documents: DataFrame) -> DataFrame:
+    """Remove from ``text`` every passage of two or more non-blank lines that
     already occurred, in a document with a smaller ``doc_id`` or earlier in the
     same one.  All columns are kept, and ``n_chunks`` and ``n_removed`` added
     (replacing columns of that name).
 
-    Chunks count as equal only if all their bytes are: they are grouped by
-    their text, and the hash that leads back to the documents is used only if
-    it stands for a single text.  A null text stays null, and a text that
-    consists of repeated chunks becomes empty.  Rows with a null ``doc_id``
-    come first in the order.  Rows equal in ``doc_id`` and ``text`` count as one
-    document and are treated alike.
+    The chunks compared are all pairs of successive non-blank lines.  They
+    overlap, so the repeated ones cover a repeated passage from its first line to
+    its last, wherever it stands; blank lines inside it go too.  ``n_chunks``
+    counts the pairs of a text and ``n_removed`` the repeated ones.  Lines count
+    as equal if all their bytes are, which SHA-256 digests tell.  The first
+    occurrence of a pair does not count as a repetition of itself where the two
+    overlap, and single repeated lines stay.
+
+    A null text stays null, and a text that consists of repeated passages becomes
+    empty.  Rows with a null ``doc_id`` come first in the order, and different
+    texts with one ``doc_id`` are ordered by their hash.  Rows equal in ``doc_id``
+    and ``text`` count as one document and are treated alike.
     """
-    rows = documents.select(F.struct("*").alias("row")).select(
-        "row", F.col("row.doc_id").alias("id"), F.xxhash64("row.text").alias("text_hash")
-    )
-    cut = chunks(F.col("row.text"), one_in)
-    pieces = rows.select("id", "text_hash", F.posexplode(cut).alias("place", "chunk"))
-    several_lines = F.instr(F.trim(F.col("chunk")), "\n") > 0
-    several_lines = several_lines & F.col("chunk").rlike(r"\S[^\n]*\n\s*\S")
-    repeated = (
-        pieces.where(several_lines)
-        .groupBy("chunk")
-        .agg(F.min(F.coalesce("id", F.lit(-(2**63)))).alias("first_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .groupBy(F.xxhash64("chunk").alias("hash"))
-        .agg(F.min("first_id").alias("first_id"), F.count("*").alias("texts"))
-        .where("texts = 1")
-        .select("hash", "first_id")
-    )
-    in_document = Window.partitionBy("id", "text_hash", "hash").orderBy("place")
-    # Single lines match nothing.  They carry a number of their document, as one
-    # shared key for all of them would put them into one task.
-    key = F.when(several_lines, F.xxhash64("chunk")).otherwise(F.coalesce("id", "text_hash"))
-    places = (
-        pieces.select("id", "text_hash", "place", key.alias("hash"), F.coalesce(several_lines, F.lit(False)).alias("several"))
-        .distinct()
-        .join(repeated.withColumnRenamed("hash", "of_hash"), F.col("several") & (F.col("hash") == F.col("of_hash")), "left")
-        .repartition("id", "text_hash")
-        .withColumn("earlier", F.row_number().over(in_document) > 1)
-        .select(
-            "id",
-            "text_hash",
-            "place",
-            F.expr("first_id is not null and (earlier or coalesce(id, -9223372036854775808) > first_id)").alias("removed"),
-        )
-    )
+    # Both tables are stored, so that the join can split pairs with many copies.
+    pairs = stored(line_pairs(documents), "line-pairs")
+    first = F.min(F.struct("id", "text_hash", "start", "end")).alias("first")
+    repeated = stored(pairs.groupBy(F.col("digest").alias("of_digest")).agg(first, F.count("*").alias("copies")).where("copies > 1"), "repeated-pairs")
+    later = F.struct("id", "text_hash", "start") > F.struct("first.id", "first.text_hash", F.col("first.end").alias("start"))
     decisions = (
-        places.groupBy("id", "text_hash")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "removed"))).alias("places"), F.max("removed").alias("any"))
-        .where("any")
-        .select(F.col("id").alias("of_id"), F.col("text_hash").alias("of_hash"), "places")
-    )
-    staying = F.zip_with(cut, "places", lambda chunk, place: F.when(~place["removed"], chunk))
-    text = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(
-        F.replace(F.array_join(staying, "\n"), F.lit(ESCAPED), F.lit("\x01"))
+        pairs.join(repeated, (F.col("digest") == F.col("of_digest")) & later)
+        .groupBy(F.col("id").alias("of_id"), F.col("text_hash").alias("of_hash"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     )
+    rows = documents.select(F.struct("*").alias("row")).select("row", F.col("row.doc_id").alias("id"), F.xxhash64("row.text").alias("text_hash"))
+    text = F.when(F.col("ranges").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("ranges")))
+    filled = F.size(F.filter(F.split("row.text", "\n"), lambda line: line.rlike(r"\S")))
     others = [name for name in documents.columns if name not in ("n_chunks", "n_removed")]
     return rows.join(decisions, (F.col("text_hash") == F.col("of_hash")) & F.col("id").eqNullSafe(F.col("of_id")), "left").select(
         *[text.alias("text") if name == "text" else F.col(f"row.`{name}`").alias(name) for name in others],
-        F.coalesce(F.size(cut), F.lit(0)).alias("n_chunks"),
-        F.coalesce(F.size(F.filter("places", lambda place: place["removed"])), F.lit(0)).alias("n_removed"),
+        F.greatest(F.coalesce(filled, F.lit(0)) - 1, F.lit(0)).alias("n_chunks"),
+        F.coalesce(F.size("ranges"), F.lit(0)).alias("n_removed"),
     )

@@ -91,6 +91,21 @@ def test_repeated_passages_of_odd_rows(spark):
     assert lines.remove_repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_short_passages_go_whole(spark):
+    draw = [words(seed, 8) for seed in range(200)]
+    texts, expected = ["\n".join(draw[:100])], ["\n".join(draw[:100])]
+    for i in range(30):  # each has two to four lines of the first text
+        own, passage = draw[100 + 3 * i : 103 + 3 * i], draw[3 * i : 3 * i + 2 + i % 3]
+        texts.append("\n".join([own[0], *passage[:1], " ", *passage[1:], *own[1:]]))
+        expected.append("\n".join(own))
+    line = "one line"
+    texts += ["\n".join([line] * 5), "\n".join(draw[98:100])]
+    expected += ["\n".join([line] * 2), ""]
+    rows = lines.remove_repeated_passages(frame(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == expected
+    assert [(row.n_chunks, row.n_removed) for row in rows[:3]] == [(99, 0), (4, 1), (5, 2)]
+
+
 def counts_by_hand(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     rows = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
