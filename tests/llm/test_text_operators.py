@@ -189,16 +189,20 @@ def test_links_join_all_fingerprints_within_distance(spark, most_in_file):
     assert len(classes) == len({find(value) for value in values})
 
 
-def test_benchmark_passages(spark):
+def test_benchmark_passages(spark, monkeypatch):
     items = [(1, words(1, 40)), (2, "Tiny-Item here"), (3, None), (None, words(9, 12)), (1, words(1, 40)), (4, "...")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     passage = " ".join(words(1, 40).split()[5:20])
     texts = [f"{words(2, 30)} {passage.upper()}, {words(3, 30)}", " ".join(passage.split()[:9]), "a tiny item: HERE!", words(9, 12), None, "", words(4, 50)]
-    for most_words in (5_000_000, 10):  # one block, and one for every item
-        found = decontamination.find_benchmark_passages(frame(spark, enumerate(texts)), benchmark, 10, most_words).orderBy("doc_id").collect()
+    # The benchmark is no list that one process reads, whether it is sent to all tasks or joined in a shuffle.
+    monkeypatch.delattr(type(benchmark), "toLocalIterator")
+    for most_sent in ("10MB", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most_sent)
+        found = decontamination.find_benchmark_passages(frame(spark, enumerate(texts)), benchmark, 10).orderBy("doc_id").collect()
         assert [len(row.hit) for row in found] == [15, 0, 3, 12, 0, 0, 0]
         assert [list(row["items"]) for row in found] == [["1"], [], ["2"], [], [], [], []]
         assert list(found[0].hit) == list(range(30, 45))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     clean = decontamination.drop_contaminated(frame(spark, enumerate(texts)), benchmark)
     assert sorted(row.doc_id for row in clean.collect()) == [1, 4, 5, 6]
     assert decontamination.find_benchmark_passages(frame(spark, enumerate(texts)), benchmark.limit(0)).where("size(hit) > 0").isEmpty()
