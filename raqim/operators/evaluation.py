@@ -103,7 +103,7 @@ def compare_feature_sets(train: DataFrame, test: DataFrame, style: Sequence[str]
     ``features, test_rows, accuracy, f1, roc_auc``.  The SVM standardises its
     features, so their scales don't matter."""
     spark = train.sparkSession
-    chosen = mdl.fitting_rows(train)
+    chosen, every = mdl.fitting_rows(train)
     labels = mdl.fit_label_indexer(chosen)
     features = Pipeline(
         stages=[
@@ -113,7 +113,7 @@ def compare_feature_sets(train: DataFrame, test: DataFrame, style: Sequence[str]
             VectorAssembler(inputCols=list(style), outputCol="style"),
             VectorAssembler(inputCols=["tfidf", "style"], outputCol="both"),
         ]
-    ).fit(chosen)
+    ).fit(every)
     sets = ("style", "tfidf", "both")
     table = features.transform(labels.transform(chosen)).select("label_index", *sets).persist(StorageLevel.MEMORY_AND_DISK)
     try:

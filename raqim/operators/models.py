@@ -72,18 +72,23 @@ def classifier(kind: str, seed: int = SEED):
     raise ValueError(f"unknown detector {kind!r}; expected one of {DETECTORS}")
 
 
-def fitting_rows(train: DataFrame, max_rows: int = MAX_FIT_ROWS, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """The rows of ``train`` (with ``label`` and ``text``) that a fit uses.
+def fitting_rows(train: DataFrame, max_rows: int = MAX_FIT_ROWS, partitions: int = FIT_PARTITIONS) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``train`` (with ``label`` and ``text``) that a classifier is
+    fitted on, and those that corpus statistics such as the IDF come from.
 
     Every optimiser step passes over all training rows.  Of more than
     ``max_rows`` about that many are therefore used, drawn by a hash of the whole
     row.  The same hash places and orders the rows in ``partitions``
-    partitions, so equal rows give equal models however they arrive."""
+    partitions, so equal rows give equal models however they arrive.
+
+    Statistics take one pass and always cover all rows: the second table is
+    ``train`` if the first is a part of it, and else the first itself."""
     chosen = train.withColumn("row_key", F.xxhash64(*train.columns))
     available = train.count()
     if available > max_rows:
         chosen = chosen.filter(F.pmod("row_key", F.lit(1_000_000)) < int(1_000_000 * max_rows / available))
-    return chosen.repartition(partitions, "row_key").sortWithinPartitions("row_key", "text")
+    chosen = chosen.repartition(partitions, "row_key").sortWithinPartitions("row_key", "text")
+    return chosen, train if available > max_rows else chosen
 
 
 def fit_detectors(
@@ -99,20 +104,22 @@ def fit_detectors(
 
     The text is tokenised and hashed in a single pass into a persisted table
     of sparse term counts; the label index, the IDF and the features all come
-    from that table, so no later step reads the text again.
+    from that table, so no later step reads the text again.  Only if the
+    classifiers use a part of the rows does the IDF take a pass over all.
 
     See ``fitting_rows`` for ``max_rows`` and ``partitions``."""
     spark = train.sparkSession
     term_stages = [tokenizer(), hashing_tf(num_features)]
-    chosen = fitting_rows(train, max_rows, partitions)
-    counts = PipelineModel(stages=term_stages).transform(chosen).select("label", "tf")
+    chosen, every = fitting_rows(train, max_rows, partitions)
+    terms = PipelineModel(stages=term_stages)
+    counts = terms.transform(chosen).select("label", "tf")
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     features = None
     try:
         indexer = fit_label_indexer(counts)
         if len(indexer.labels) < 2:
             raise ValueError("training rows hold fewer than two labels; a detector needs both classes")
-        idf_model = IDF(inputCol="tf", outputCol="features").fit(counts)
+        idf_model = IDF(inputCol="tf", outputCol="features").fit(counts if every is chosen else terms.transform(every).select("tf"))
         features = idf_model.transform(indexer.transform(counts)).select("features", "label_index")
         features = features.persist(StorageLevel.MEMORY_AND_DISK)
         rows = features.count()

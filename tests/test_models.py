@@ -104,3 +104,9 @@ def test_fits_use_a_bounded_share(spark):
     idf = next(stage for stage in model.stages if hasattr(stage, "numDocs"))
     assert 350 < idf.numDocs < 650
     assert mdl.predict(model, train).count() == 2000
+
+
+def test_idf_covers_rows_the_classifier_leaves_out(spark, small_dir):
+    train = _split(spark, small_dir).filter(F.col("split") == "train")
+    model = mdl.fit_detectors(train, ["logistic"], num_features=100, max_rows=train.count() // 2)["logistic"]
+    assert model.stages[2].numDocs == train.count()
