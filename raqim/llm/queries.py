@@ -71,6 +71,7 @@ def credentials(spark: SparkSession, data_dir: str) -> DataFrame:
         *[count(kind).alias(f"n_{kind}") for kind in secrets.BASE],
         F.sha2(secrets.describe(F.col("base")), 256).alias("base_sha256"),
         secrets.describe(F.col("spans")).alias("spans"),
+        F.array_join(F.col("repositories").cast("array<string>"), ",").alias("repositories"),
         "n_live",
         "n_examples",
     )

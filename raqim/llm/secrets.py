@@ -54,14 +54,15 @@ def describe(spans: Column) -> Column:
 def find_secrets(documents: DataFrame, repository: Column, owner: Column, most_owners: int = 2) -> DataFrame:
     """Find credentials in every whole ``text``: ``doc_id``, the arrays ``base``
     and ``spans`` (structs ``start, kind, end, value``, by start, in code
-    points), ``n_live`` and ``n_examples``.
+    points), ``repositories``, ``n_live`` and ``n_examples``.
 
     ``base`` holds assignments to names like "password", access keys and long
     hexadecimal numbers.  How widely each credential is copied is counted over
     the whole corpus, in distinct ``repository`` and ``owner`` values.  One that
     more than ``most_owners`` owners publish is an example from documentation;
     any other looks live.  ``spans`` adds to ``base`` the other long words of
-    letters and digits that look live.
+    letters and digits that look live, and ``repositories`` says for each of
+    ``spans`` in how many repositories its credential stands.
 
     Null texts are empty, and a null repository or owner counts as one of its
     own.  Repeated rows count once in the frequencies and come back as often as
@@ -98,12 +99,14 @@ def find_secrets(documents: DataFrame, repository: Column, owner: Column, most_o
     )
     own = list(KINDS).index("owned")
     live = F.col("owners") <= most_owners
+    shown = live | (F.col("span.kind") != own)
     judged = (
         each.withColumn("credential", F.sha2("span.value", 256))
         .join(spread, "credential")
         .groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"))
         .agg(
             F.collect_set(F.when(live & (F.col("span.kind") == own), F.col("span"))).alias("added"),
+            F.sort_array(F.collect_set(F.when(shown, F.struct("span", "repositories")))).alias("counted"),
             F.size(F.collect_set(F.when(live, F.col("span")))).alias("n_live"),
             F.size(F.collect_set(F.when(~live, F.col("span")))).alias("n_examples"),
         )
@@ -113,5 +116,6 @@ def find_secrets(documents: DataFrame, repository: Column, owner: Column, most_o
         "doc_id",
         "base",
         F.sort_array(F.concat("base", F.coalesce("added", F.array().cast(found.schema["base"].dataType)))).alias("spans"),
+        F.coalesce(F.col("counted.repositories"), F.array().cast("array<bigint>")).alias("repositories"),
         *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_live", "n_examples")],
     )

@@ -222,3 +222,12 @@ def test_secrets(spark):
     assert base == [[("assign", "password = 'hunter22")], [], [("access", "AKIA" + "B7" * 9), ("hex", "0a" * 15)], []]
     assert [[s.value for s in row.spans if s not in row.base] for row in rows] == [[], [own], [], []]
     assert [row.n_examples for row in rows] == [1, 1, 1, 0]
+
+
+def test_secrets_come_with_their_repositories(spark):
+    # All credentials here are made up for the test.
+    own = "Qw7-private-key-1111111"
+    texts = [f"password = hunter22 {own}", f"{own} token=abcdefgh", f"{own} {own}", "none"]
+    rows = secrets.find_secrets(frame(spark, enumerate(texts)), F.col("doc_id"), F.lit("one")).orderBy("doc_id").collect()
+    assert [row.repositories for row in rows] == [[1, 3], [3, 1], [3, 3], []]
+    assert all(len(row.repositories) == len(row.spans) for row in rows)
