@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raqim.llm import decontamination, lines, packing, quality, secrets, simhash, substrings, tokens, urls
+from raqim.llm import decontamination, lines, packing, quality, secrets, simhash, substrings, tokens, urls, vectors
 from raqim.session import work_dir
 from raqim.sources.tables import read_table
 
@@ -94,3 +94,8 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         _joined_hash(F.col("items")).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of near-duplicates of each embedding, and their group."""
+    return vectors.link_vectors(read_table(spark, data_dir, "embeddings"), similarity=0.9)
