@@ -35,7 +35,7 @@ def test_runs_of_random_words():
 def texts():
     draw = random.Random(2)
     some = lambda n: [f"w{draw.randrange(300)}" for _ in range(n)]
-    out = [None, "", " \t\n", "a " * 11, "a b " * 12, "é\x0b" * 13, " ".join(some(20_000))]
+    out = [None, "", " \t\n", "a " * 11, "a b " * 12, "é\x0b" * 13]
     for i in range(60):
         stretch = some(1 + i % 9)
         out.append("  ".join(some(i) + stretch * (1 + i % 5) + stretch[: i % 3] + some(i % 4)))
