@@ -104,7 +104,7 @@ def compare_feature_sets(train: DataFrame, test: DataFrame, style: Sequence[str]
     features, so their scales don't matter."""
     spark = train.sparkSession
     chosen, every = mdl.fitting_rows(train)
-    labels = mdl.fit_label_indexer(chosen)
+    labels = mdl.fit_label_indexer(every)
     features = Pipeline(
         stages=[
             tokenizer(),

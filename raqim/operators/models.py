@@ -105,7 +105,8 @@ def fit_detectors(
     The text is tokenised and hashed in a single pass into a persisted table
     of sparse term counts; the label index, the IDF and the features all come
     from that table, so no later step reads the text again.  Only if the
-    classifiers use a part of the rows does the IDF take a pass over all.
+    classifiers use a part of the rows do the labels and the IDF take a pass
+    over all.
 
     See ``fitting_rows`` for ``max_rows`` and ``partitions``."""
     spark = train.sparkSession
@@ -116,7 +117,7 @@ def fit_detectors(
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     features = None
     try:
-        indexer = fit_label_indexer(counts)
+        indexer = fit_label_indexer(counts if every is chosen else every)
         if len(indexer.labels) < 2:
             raise ValueError("training rows hold fewer than two labels; a detector needs both classes")
         idf_model = IDF(inputCol="tf", outputCol="features").fit(counts if every is chosen else terms.transform(every).select("tf"))

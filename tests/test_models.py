@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from raqim.operators import corpus as corpus_ops
 from raqim.operators import metrics
 from raqim.operators import models as mdl
+from raqim.operators.explain import verdict_words
 
 
 def _split(spark, data_dir):
@@ -100,13 +101,39 @@ def test_fits_do_not_depend_on_partitions(spark):
 def test_fits_use_a_bounded_share(spark):
     rows = [(i, "ai" if i % 2 else "human", f"نص {i}") for i in range(2000)]
     train = spark.createDataFrame(rows, "doc_id long, label string, text string")
+    chosen, every = mdl.fitting_rows(train, max_rows=500)
+    assert 350 < chosen.count() < 650 and every.count() == 2000
     model = mdl.fit_detectors(train, ["forest"], max_rows=500)["forest"]
-    idf = next(stage for stage in model.stages if hasattr(stage, "numDocs"))
-    assert 350 < idf.numDocs < 650
     assert mdl.predict(model, train).count() == 2000
 
 
+def test_labels_are_numbered_from_all_rows(spark):
+    # Of the rarer label just those rows are there that a quarter of the hashes draws.
+    rows = [(i, label, f"نص {i % 9}") for i in range(800) for label in ("ai", "human") if label == "ai" or i < 400]
+    drawn = F.pmod(F.xxhash64("doc_id", "label", "text"), F.lit(1_000_000)) < 250_000
+    train = spark.createDataFrame(rows, "doc_id long, label string, text string").where(drawn | (F.col("label") == "human"))
+    common = train.where("label = 'human'").count()
+    assert common > train.where("label = 'ai'").count()
+    model = mdl.fit_detectors(train, ["forest"], max_rows=train.count() // 4)["forest"]
+    assert mdl.class_labels(model) == [row.label for row in mdl.label_index(train).orderBy("label_index").collect()] == ["human", "ai"]
+
+
 def test_idf_covers_rows_the_classifier_leaves_out(spark, small_dir):
     train = _split(spark, small_dir).filter(F.col("split") == "train")
     model = mdl.fit_detectors(train, ["logistic"], num_features=100, max_rows=train.count() // 2)["logistic"]
     assert model.stages[2].numDocs == train.count()
+
+
+def test_shares_of_words_add_up_to_the_score(spark):
+    rows = [(i, "ai" if i % 3 else "human", f"كلمة {'آلة' if i % 3 else 'إنسان'}  نص{i % 7} نص{i % 7} ") for i in range(120)]
+    docs = spark.createDataFrame([*rows, (200, "ai", ""), (201, "ai", " ")], "doc_id long, label string, text string")
+    model = mdl.fit_detector(docs, "svm", num_features=20)  # few buckets, so that words share them
+    scores = {row.doc_id: row.score for row in mdl.predict(model, docs).collect()}
+    words = verdict_words(model, docs).collect()
+    by_text = {}
+    for row in words:
+        by_text.setdefault(row.doc_id, []).append(row)
+    for doc_id, found in by_text.items():
+        assert sum(row.share for row in found) + found[0].intercept == pytest.approx(scores[doc_id]) == found[0].score
+    assert {row.token: row.occurrences for row in by_text[1]} == {"كلمة": 1, "آلة": 1, "": 1, "نص1": 2}
+    assert len({(row.bucket, round(row.share / row.occurrences, 12)) for row in words}) == len({row.bucket for row in words})
