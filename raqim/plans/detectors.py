@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raqim.operators import corpus as corpus_ops
-from raqim.operators import evaluation
+from raqim.operators import evaluation, explain
 from raqim.operators import models as mdl
 from raqim.operators.common import count_where
 from raqim.plans import jobs
@@ -165,3 +165,10 @@ def unseen_generator_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test texts judged by two word-pair language models."""
     return jobs.language_model_detector(spark, table_path(data_dir, "labeled_texts"), work_dir(spark, "language-models"))
+
+
+def verdict_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each word of the test texts adds to the linear detector's score."""
+    split_df = split_valid(spark, data_dir)
+    model = mdl.fit_detector(split_part(split_df, "train"), "svm")
+    return explain.verdict_words(model, split_part(split_df, "test"))

@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raqim.functions.text import dual_matches, elongation_matches, ratio_half_up, sentence_matches
-from raqim.operators import attribution
+from raqim.functions.text import clean_text, dual_matches, elongation_matches, ratio_half_up, sentence_matches
+from raqim.operators import alignment, attribution, tagging
 from raqim.operators import lexicon as lex
 from raqim.operators import stylometry as sty
 from raqim.operators.common import with_all_labels
-from raqim.operators.corpus import RAW_TEXT_LABELS
+from raqim.operators.corpus import RAW_TEXT_LABELS, label_raw_records
 from raqim.plans.inputs import ABSTRACT_RECORDS, SQL_CLEAN, SQL_SPACE, SQL_TOKEN, SQL_TOKENS, clean, lexicon, lexicon_with_lemmas
 from raqim.session import work_dir
 from raqim.sources.tables import read_table
@@ -316,3 +316,44 @@ GENERATOR_SHIFT_WITHOUT_PATTERNS_SQL = (
     "avg(len(list_intersect(list_distinct(new_words), old_words)) / nullif(len(list_distinct(new_words)), 0)) AS shared_words "
     "FROM counted GROUP BY origin"
 )
+
+
+def tags_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of speech of every word, chosen by the words around it."""
+    return tagging.tags_in_context(clean(spark, data_dir), lexicon(spark, data_dir))
+
+
+def unlisted_word_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest part of speech of each word that the lexicon lacks."""
+    known = lexicon(spark, data_dir)
+    return tagging.guess_tags(lex.untagged_vocabulary(clean(spark, data_dir), known), known)
+
+
+def borrowed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passage of each generated abstract that is closest to its human original."""
+    records = read_table(spark, data_dir, ABSTRACT_RECORDS).withColumn("original", clean_text("original_abstract"))
+    texts = label_raw_records(records, keep=("original",))
+    return alignment.borrowed_passages(texts.where("origin <> 'original_abstract' and original <> ''"))
+
+
+_PART_SHARES_SQL = """
+    SELECT part, any_value(n) AS n, tag, count(*) AS words FROM (
+        SELECT part, tags, count(*) OVER (PARTITION BY part) AS n FROM (
+            SELECT tags, unnest(list_transform(range(length(token) + 1), lambda k: {side}(token, k))) AS part FROM listed)),
+        unnest(tags) t(tag)
+    WHERE n >= 10 OR part = '' GROUP BY part, tag"""
+UNLISTED_WORD_TAGS_SQL = f"""
+WITH listed AS (SELECT token, list(DISTINCT lower(pos)) AS tags FROM morph_lexicon WHERE pos IS NOT NULL GROUP BY token),
+words AS (SELECT DISTINCT token FROM ({SQL_TOKENS}) WHERE token NOT IN (SELECT token FROM morph_lexicon)),
+beginnings AS ({_PART_SHARES_SQL.format(side="left")}),
+endings AS ({_PART_SHARES_SQL.format(side="right")}),
+parts AS (
+    SELECT token, (SELECT max_by(part, length(part)) FROM beginnings WHERE starts_with(token, part)) AS beginning,
+    (SELECT max_by(part, length(part)) FROM endings WHERE ends_with(token, part)) AS ending FROM words),
+votes AS (
+    SELECT p.token, beginning, ending, t.tag, coalesce(b.words, 0) AS b, coalesce(e.words, 0) AS e,
+    (SELECT any_value(n) FROM beginnings WHERE part = beginning) AS nb, (SELECT any_value(n) FROM endings WHERE part = ending) AS ne
+    FROM parts p, (SELECT DISTINCT unnest(tags) AS tag FROM listed) t
+    LEFT JOIN beginnings b ON b.part = beginning AND b.tag = t.tag LEFT JOIN endings e ON e.part = ending AND e.tag = t.tag)
+SELECT token, beginning, ending, tag, (b * ne + e * nb) / (2.0 * nb * ne) AS support FROM votes
+QUALIFY row_number() OVER (PARTITION BY token ORDER BY b * ne + e * nb DESC, tag) = 1"""
