@@ -8,24 +8,52 @@ from pyspark.sql import functions as F
 from raqim.llm.common import stored
 
 
-def line_pairs(documents: DataFrame) -> DataFrame:
-    """Every two successive non-blank lines of each ``text``: ``id, text_hash``,
-    the numbers ``start`` and ``end`` of the two lines, and their ``digest``."""
+def line_chunks(documents: DataFrame, one_in: int) -> DataFrame:
+    """The non-blank lines of each ``text`` in content-defined chunks: ``id,
+    text_hash``, the numbers ``start`` and ``end`` of a chunk's first and last
+    line, its ``digest`` and its ``lines`` (structs ``at, line``).
+
+    A chunk ends at a line if the rolling hash of that line's hash and the one
+    before is a multiple of ``one_in``.  Boundaries thus depend on nearby lines
+    only, and a passage is cut alike wherever it stands, but for its ends.  The
+    next chunk begins with the same line, so any two successive lines lie in
+    one chunk.
+    """
     numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
-    rows = documents.select(
-        F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), F.filter(numbered, lambda each: each["line"].rlike(r"\S")).alias("lines")
+    filled = F.filter(numbered, lambda each: each["line"].rlike(r"\S"))
+    # As lambdas' arguments the lines, their hashes and the boundaries are computed once for each text.
+    hashed = F.transform(F.array(filled), lambda lines: F.struct(lines.alias("lines"), F.transform(lines, lambda x: F.xxhash64(x["line"])).alias("hashes")))
+    last = lambda of: F.size(of["lines"]) - 1
+    ends = lambda of, i: (i == 0) | (i == last(of)) | (F.pmod(F.xxhash64(F.get(of["hashes"], i - 1), F.get(of["hashes"], i)), F.lit(one_in)) == 0)
+    bounded = F.transform(hashed, lambda of: F.struct(of["lines"].alias("lines"), F.filter(F.sequence(F.lit(0), last(of)), lambda i: ends(of, i)).alias("ends")))
+    cut = F.transform(
+        F.filter(bounded, lambda of: F.size(of["lines"]) > 1),
+        lambda of: F.transform(
+            F.sequence(F.lit(1), F.size(of["ends"]) - 1),
+            lambda k: F.slice(of["lines"], F.get(of["ends"], k - 1) + 1, F.get(of["ends"], k) - F.get(of["ends"], k - 1) + 1),
+        ),
     )
-    # The zipped array has one element too many at either end, without a digest.
-    pairs = F.zip_with(
-        F.concat(F.array(F.lit(None).cast("struct<at:int,line:string>")), "lines"),
-        "lines",
+    rows = documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), F.explode(F.flatten(cut)).alias("lines"))
+    joined = F.array_join("lines.line", "\n")
+    return rows.select("id", "text_hash", F.col("lines")[0]["at"].alias("start"), F.element_at("lines", -1)["at"].alias("end"), F.unhex(F.sha2(joined, 256)).alias("digest"), "lines")
+
+
+def line_pairs(lines: str) -> Column:
+    """Every two successive lines of a chunk: their numbers ``start`` and ``end``, and their ``digest``."""
+    count = F.size(lines) - 1
+    return F.zip_with(
+        F.slice(lines, F.lit(1), count),
+        F.slice(lines, F.lit(2), count),
         lambda before, line: F.struct(
-            before["at"].alias("start"),
-            line["at"].alias("end"),
-            F.unhex(F.sha2(F.concat(before["line"], F.lit("\n"), line["line"]), 256)).alias("digest"),
+            before["at"].alias("start"), line["at"].alias("end"), F.unhex(F.sha2(F.concat(before["line"], F.lit("\n"), line["line"]), 256)).alias("digest")
         ),
     )
-    return rows.select("id", "text_hash", F.inline(pairs)).where("digest is not null")
+
+
+def _later_copies(pieces: DataFrame, repeated: DataFrame) -> Column:
+    """Whether a piece comes after the first copy of it and doesn't overlap that."""
+    later = F.struct("id", "text_hash", "start") > F.struct("first.id", "first.text_hash", F.col("first.end").alias("start"))
+    return (pieces["digest"] == repeated["of_digest"]) & later
 
 
 def _without(text: Column, ranges: Column) -> Column:
@@ -40,32 +68,44 @@ def _without(text: Column, ranges: Column) -> Column:
     )[0]
 
 
-def remove_repeated_passages(documents: DataFrame) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, one_in: int = 4) -> DataFrame:
     """Remove from ``text`` every passage of two or more non-blank lines that
     already occurred, in a document with a smaller ``doc_id`` or earlier in the
     same one.  All columns are kept, and ``n_chunks`` and ``n_removed`` added
     (replacing columns of that name).
 
-    The chunks compared are all pairs of successive non-blank lines.  They
-    overlap, so the repeated ones cover a repeated passage from its first line to
-    its last, wherever it stands; blank lines inside it go too.  ``n_chunks``
-    counts the pairs of a text and ``n_removed`` the repeated ones.  Lines count
-    as equal if all their bytes are, which SHA-256 digests tell.  The first
-    occurrence of a pair does not count as a repetition of itself where the two
-    overlap, and single repeated lines stay.
+    Texts are cut into chunks of lines between content-defined boundaries, one
+    in ``one_in`` lines on average (see ``line_chunks``).  Later copies of a
+    chunk go, after a comparison of all their bytes.  The chunks that are left,
+    such as those at the ends of a repeated passage, are compared in smaller
+    pieces, by SHA-256 digests of each two successive lines.  So a passage goes
+    from its first line to its last, wherever it stands, with the blank lines
+    inside it.
+
+    ``n_chunks`` counts a text's pairs of successive non-blank lines and
+    ``n_removed`` those that were repeated.  The first occurrence does not
+    count as a repetition of itself where the two overlap, and single repeated
+    lines stay.
 
     A null text stays null, and a text that consists of repeated passages becomes
     empty.  Rows with a null ``doc_id`` come first in the order, and different
     texts with one ``doc_id`` are ordered by their hash.  Rows equal in ``doc_id``
     and ``text`` count as one document and are treated alike.
     """
-    # Both tables are stored, so that the join can split pairs with many copies.
-    pairs = stored(line_pairs(documents), "line-pairs")
     first = F.min(F.struct("id", "text_hash", "start", "end")).alias("first")
+    cut = line_chunks(documents, one_in)
+    text = F.array_join("lines.line", "\n")
+    same = cut.groupBy(F.col("digest").alias("of_digest")).agg(first, F.count("*").alias("copies"), F.min(text).alias("least"), F.max(text).alias("most"))
+    # Tables are stored, so that the joins can split pieces with many copies.
+    chunks = stored(cut.select("id", "text_hash", "start", "digest", line_pairs("lines").alias("pairs")), "line-chunks")
+    known = stored(same.where("copies > 1 and least = most").select("of_digest", "first"), "repeated-chunks")
+    copies = chunks.join(known, _later_copies(chunks, known)).select("id", "text_hash", F.inline("pairs"))
+    pairs = stored(chunks.join(known, _later_copies(chunks, known), "left_anti").select("id", "text_hash", F.inline("pairs")), "line-pairs")
     repeated = stored(pairs.groupBy(F.col("digest").alias("of_digest")).agg(first, F.count("*").alias("copies")).where("copies > 1"), "repeated-pairs")
-    later = F.struct("id", "text_hash", "start") > F.struct("first.id", "first.text_hash", F.col("first.end").alias("start"))
     decisions = (
-        pairs.join(repeated, (F.col("digest") == F.col("of_digest")) & later)
+        pairs.join(repeated, _later_copies(pairs, repeated))
+        .select("id", "text_hash", "start", "end")
+        .union(copies.select("id", "text_hash", "start", "end"))
         .groupBy(F.col("id").alias("of_id"), F.col("text_hash").alias("of_hash"))
         .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     )

@@ -42,16 +42,15 @@ def text_fingerprint(text: str | None, words: int) -> int:
 
 
 def fingerprints(documents: DataFrame, words: int = 4) -> DataFrame:
-    """``doc_id, fingerprint`` (a long with the 64 bits) of every whole text."""
+    """``doc_id, text_hash, fingerprint`` (a long with the 64 bits) of every whole text."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             prints = np.array([text_fingerprint(text, words) for text in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:1], batch.column(2), pa.array(prints.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")).mapInArrow(
-        compute, "doc_id long, fingerprint long"
-    )
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"), F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(compute, "doc_id long, text_hash long, fingerprint long")
 
 
 def spanning_links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
@@ -186,9 +185,16 @@ def near_duplicates(documents: DataFrame, words: int = 4, distance: int = 4) ->
 
 def keep_one_of_each(documents: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
     """The rows of ``documents`` that stay when one document of each group of
-    near-duplicates does: the one with the smallest ``doc_id``.  All columns
-    are kept.  Of rows that repeat a ``doc_id`` one stays, and of rows whose
-    group has no ``doc_id`` at all one stays as well."""
-    kept = near_duplicates(documents, words, distance).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    staying = documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    return staying.dropDuplicates(["doc_id"])
+    near-duplicates does: the one with the smallest ``doc_id``, or any one if no
+    document in the group has an id.  All columns are kept.  Documents of
+    different groups all stay, even if they share an id or have none.  Rows
+    equal in ``doc_id`` and ``text`` count as one document, of which one stays."""
+    prints = stored(fingerprints(documents, words), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_hash")).alias("first")
+    roots = stored(connected_components(fingerprint_links(prints, distance)), "fingerprint-roots").toDF("fingerprint", "root")
+    classes = prints.groupBy("fingerprint").agg(first).join(roots, "fingerprint", "left")
+    kept = classes.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    same = documents["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(documents["text"]) == kept["kept_hash"])
+    staying = documents.join(kept, same, "left_semi")
+    return staying.dropDuplicates(["doc_id", "text"])

@@ -106,6 +106,35 @@ def test_short_passages_go_whole(spark):
     assert [(row.n_chunks, row.n_removed) for row in rows[:3]] == [(99, 0), (4, 1), (5, 2)]
 
 
+def pairs_by_hand(texts):
+    """The texts without successive lines that an earlier text, or an earlier part of the same one, has."""
+    seen, left = {}, []
+    for number, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        filled = [at for at, line in enumerate(lines) if line.strip()]
+        for a, b in zip(filled, filled[1:]):
+            first = seen.setdefault((lines[a], lines[b]), (number, b))
+            if (number, a) > first:
+                gone.update(range(a, b + 1))
+        left.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
+    return left
+
+
+@pytest.mark.parametrize("one_in", [1, 4, 1000])
+def test_repeated_passages_equal_all_line_pairs(spark, one_in):
+    draw = random.Random(7)
+    source = [words(seed, 4) for seed in range(150)]
+    texts = []
+    for _ in range(60):
+        parts = []
+        for _ in range(draw.randrange(1, 6)):
+            at = draw.randrange(150)
+            parts += draw.choice([source[at : at + draw.randrange(1, 25)], [source[at]] * 4, ["", " "], [words(draw.randrange(10**6), 4)]])
+        texts.append("\n".join(parts))
+    rows = lines.remove_repeated_passages(frame(spark, enumerate(texts)), one_in).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == pairs_by_hand(texts)
+
+
 def counts_by_hand(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     rows = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
@@ -162,6 +191,14 @@ def test_near_duplicates(spark):
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_documents_that_share_an_id_or_lack_one_all_stay(spark):
+    different = [words(seed, 60) for seed in range(6)]
+    rows = [(None, different[0]), (None, different[1]), (None, different[2]), (7, different[3]), (7, different[4]), (8, different[4]), (None, different[5]), (9, different[5])]
+    kept = simhash.keep_one_of_each(frame(spark, [*rows, rows[0], rows[3]])).collect()
+    expected = [*rows[:5], rows[7]]
+    assert sorted((row.doc_id or 0, row.text) for row in kept) == sorted((doc_id or 0, text) for doc_id, text in expected)
+
+
 @pytest.mark.parametrize("most_in_file", [2, 1_000_000])
 def test_links_join_all_fingerprints_within_distance(spark, most_in_file):
     draw = random.Random(3)
