@@ -51,7 +51,7 @@ def describe(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def find_secrets(documents: DataFrame, repository: Column, owner: Column, most_owners: int = 2) -> DataFrame:
+def find_secrets(documents: DataFrame, repository: Column, owner: Column, most_owners: int = 2, most_repositories: int = 20) -> DataFrame:
     """Find credentials in every whole ``text``: ``doc_id``, the arrays ``base``
     and ``spans`` (structs ``start, kind, end, value``, by start, in code
     points), ``repositories``, ``n_live`` and ``n_examples``.
@@ -59,8 +59,9 @@ def find_secrets(documents: DataFrame, repository: Column, owner: Column, most_o
     ``base`` holds assignments to names like "password", access keys and long
     hexadecimal numbers.  How widely each credential is copied is counted over
     the whole corpus, in distinct ``repository`` and ``owner`` values.  One that
-    more than ``most_owners`` owners publish is an example from documentation;
-    any other looks live.  ``spans`` adds to ``base`` the other long words of
+    more than ``most_owners`` owners publish, or that stands in more than
+    ``most_repositories`` repositories, is an example from documentation; any
+    other looks live.  ``spans`` adds to ``base`` the other long words of
     letters and digits that look live, and ``repositories`` says for each of
     ``spans`` in how many repositories its credential stands.
 
@@ -89,7 +90,7 @@ def find_secrets(documents: DataFrame, repository: Column, owner: Column, most_o
         "credentials",
     )
     each = found.select("doc_id", "text_hash", "repository", "owner", F.explode(F.concat("base", "others")).alias("span"))
-    spread = (
+    counted = (
         each.select(F.sha2("span.value", 256).alias("credential"), "repository", "owner")
         .distinct()
         .groupBy("credential", "owner")
@@ -97,8 +98,10 @@ def find_secrets(documents: DataFrame, repository: Column, owner: Column, most_o
         .groupBy("credential")
         .agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
+    # Stored, so that the join can split a credential that is copied everywhere.
+    spread = stored(counted, "credential-spread")
     own = list(KINDS).index("owned")
-    live = F.col("owners") <= most_owners
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     shown = live | (F.col("span.kind") != own)
     judged = (
         each.withColumn("credential", F.sha2("span.value", 256))

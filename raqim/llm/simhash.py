@@ -176,7 +176,8 @@ def near_duplicates(documents: DataFrame, words: int = 4, distance: int = 4) ->
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).join(
         roots.toDF("fingerprint", "root"), "fingerprint", "left"
     ).select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Stored, so that the join can split a group of many different fingerprints.
+    smallest = stored(classes.groupBy("root").agg(F.min("first").alias("component_id")), "component-names")
     named = classes.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"

@@ -268,3 +268,5 @@ def test_secrets_come_with_their_repositories(spark):
     rows = secrets.find_secrets(frame(spark, enumerate(texts)), F.col("doc_id"), F.lit("one")).orderBy("doc_id").collect()
     assert [row.repositories for row in rows] == [[1, 3], [3, 1], [3, 3], []]
     assert all(len(row.repositories) == len(row.spans) for row in rows)
+    strict = secrets.find_secrets(frame(spark, enumerate(texts)), F.col("doc_id"), F.lit("one"), most_repositories=2)
+    assert strict.where("doc_id = 0").first()["n_live"] == 1 and strict.where("doc_id = 2").first()["n_examples"] > 0
