@@ -124,8 +124,9 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     A passage is ``window`` consecutive words of an item, or all words of a
     shorter one.  Documents and items are winnowed: the smallest shingle hash
     of each window is its fingerprint.  The fingerprints of both are joined, and
-    the windows behind a shared one are then joined by their words.  No passage
-    is missed and none is reported wrongly.
+    the windows behind a shared one are then joined by their words with the
+    distinct passages, each of which lists its items once.  No passage is missed
+    and none is reported wrongly.
 
     Both sides are tables throughout, so the benchmark may be as large as the
     documents; Spark sends a small one to every task.  Null texts have no words,
@@ -135,6 +136,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     passages = stored(_passages(benchmark, window), "benchmark-passages")
     lengths = sorted(row.length for row in passages.select("length").distinct().collect())
     known = stored(passages.select("print").distinct(), "benchmark-fingerprints")
+    # Stored before the join, so that Spark can split a passage that most documents have.
+    named = stored(passages.groupBy("passage", "length").agg(F.collect_set("item").alias("named")), "benchmark-items")
     marked = stored(_fingerprints(documents, lengths), "document-fingerprints")
     shared = stored(
         marked.select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), F.explode("prints").alias("mark"))
@@ -146,11 +149,12 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").alias("text"))
     same = (F.col("text_hash") == F.col("of_hash")) & F.col("doc_id").eqNullSafe(F.col("of_id"))
     places = F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("length") - 1)))
+    items = F.flatten(F.collect_set("named"))
     found = (
         _suspects(texts.join(shared, same), lengths)
-        .join(passages, F.col("found") == F.col("passage"))
+        .join(named, F.col("found") == F.col("passage"))
         .groupBy("of_id", "of_hash")
-        .agg(F.array_sort(F.array_distinct(places)).alias("hit"), F.array_sort(F.collect_set("item")).alias("items"))
+        .agg(F.array_sort(F.array_distinct(places)).alias("hit"), F.array_sort(F.array_distinct(items)).alias("items"))
     )
     return marked.join(found, same, "left").select(
         "doc_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -79,18 +80,41 @@ def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     )
 
 
-def _at_most(successes: str, trials: str, rate: float) -> Column:
+def _stirling_error(n: Column) -> Column:
+    """What Stirling's formula lacks of ln(n!), for ``n`` of at least 1."""
+    formula = (n + 0.5) * F.log(n) - n + math.log(2 * math.pi) / 2
+    exact = F.log(F.factorial(F.least(n, F.lit(20)).cast("int")).cast("double"))
+    return F.when(n <= 20, exact - formula).otherwise(1 / (12 * n) - 1 / (360 * F.pow(n, 3)) + 1 / (1260 * F.pow(n, 5)))
+
+
+def at_most(successes: Column, trials: Column, rate: float) -> Column:
     """The exact probability of at most ``successes`` out of ``trials`` when
-    each has probability ``rate``; 1 where there are more than expected."""
-    return F.expr(
-        f"""if({successes} > {rate} * {trials}, 1d, aggregate(
-            if({successes} = 0, array(), sequence(1, {successes})),
-            named_struct('log', {trials} * ln(1 - {rate}d), 'sum', exp({trials} * ln(1 - {rate}d))),
-            (seen, i) -> named_struct(
-                'log', seen.log + ln(({trials} - i + 1) / i * {rate}d / (1 - {rate}d)),
-                'sum', seen.sum + exp(seen.log + ln(({trials} - i + 1) / i * {rate}d / (1 - {rate}d)))),
-            seen -> seen.sum))"""
+    each has probability ``rate``; 1 where there are more than expected.
+
+    The largest term comes from its distance to the expected counts, which
+    keeps its digits for billions of trials.  The smaller ones follow from it, down
+    to where they no longer change the sum: their number grows with the square
+    root of ``trials``."""
+    x, n = successes.cast("double"), trials.cast("double")
+
+    def distance(seen: Column, expected: Column) -> Column:
+        return seen * F.log1p((seen - expected) / expected) - (seen - expected)
+
+    log = _stirling_error(n) - _stirling_error(x) - _stirling_error(n - x) - distance(x, n * rate) - distance(n - x, n * (1 - rate))
+    largest = F.exp(log) * F.sqrt(n / (2 * math.pi * x * (n - x)))
+    terms = F.least(x, F.ceil(9 * F.sqrt(n * rate)) + 40).cast("int")
+    relative = F.aggregate(
+        F.sequence(F.lit(0), terms - 1),
+        F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum")),
+        lambda seen, i: _next_term(seen, (x - i) / (n - x + i + 1) * ((1 - rate) / rate)),
+        lambda seen: seen["sum"],
     )
+    return F.when(x > n * rate, 1.0).when(x == 0, F.exp(n * math.log1p(-rate))).otherwise(largest * relative)
+
+
+def _next_term(seen: Column, ratio: Column) -> Column:
+    term = seen["term"] * ratio
+    return F.struct(term.alias("term"), (seen["sum"] + term).alias("sum"))
 
 
 def certify_cutoffs(measured: DataFrame, max_false: float = 0.02, error: float = 0.05, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
@@ -121,7 +145,7 @@ def certify_cutoffs(measured: DataFrame, max_false: float = 0.02, error: float =
     tests = tested.agg(F.count("*")).scalar()
     gain = F.expr("caught / greatest(n_poor, 1) - lost / greatest(n_good, 1)")
     return (
-        tested.where((_at_most("lost", "n_good", max_false / len(RULES)) <= error / tests) & (gain > 0))
+        tested.where((at_most(F.col("lost"), F.col("n_good"), max_false / len(RULES)) <= error / tests) & (gain > 0))
         .groupBy("stratum")
         .pivot("rule", list(RULES))
         .agg(F.max_by("cutoff", F.struct(gain, "cutoff")))
@@ -142,8 +166,9 @@ def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang", max_fa
     measured = stored(measure(documents, stratum), "quality-measures")
     marked = labels.where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
     cutoffs = certify_cutoffs(measured.where("not base_failed").join(marked, "doc_id"), max_false, error)
-    # Each stratum here has hundreds of labelled documents at least, so there are few.
-    judged = measured.join(F.broadcast(cutoffs.withColumnRenamed("stratum", "of")), F.col("stratum").eqNullSafe(F.col("of")), "left")
+    # Stored, so that Spark knows its size and sends it to every task only if it is small.
+    cutoffs = stored(cutoffs.withColumnRenamed("stratum", "of"), "quality-cutoffs")
+    judged = measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left")
     fails = F.lit(False)
     for name, rule in RULES.items():
         fails = fails | F.coalesce(F.expr(rule) > F.col(name), F.lit(False))

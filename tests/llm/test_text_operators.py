@@ -1,8 +1,10 @@
 """Operators on single texts and their corpus, held against brute force."""
 
+import math
 import random
 import re
 from collections import Counter
+from decimal import Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -168,11 +170,28 @@ def test_exact_binomial_tail(spark):
     from math import comb
 
     rows = spark.createDataFrame([(0, 50), (3, 200), (7, 900), (60, 100)], "k long, n long")
-    for row in rows.withColumn("p", quality._at_most("k", "n", 0.02)).collect():
+    for row in rows.withColumn("p", quality.at_most(F.col("k"), F.col("n"), 0.02)).collect():
         exact = sum(comb(row.n, i) * 0.02**i * 0.98 ** (row.n - i) for i in range(row.k + 1))
         assert row.p == pytest.approx(exact if row.k <= 0.02 * row.n else 1)
 
 
+def test_binomial_tail_of_a_billion_trials(spark):
+    n, k, rate = 10**9, 6_664_000, Decimal(0.02 / 3)
+    with localcontext(prec=40):
+
+        def log_factorial(m):
+            m = Decimal(m)
+            return (m + Decimal("0.5")) * m.ln() - m + (2 * Decimal(str(math.pi))).ln() / 2 + 1 / (12 * m) - 1 / (360 * m**3)
+
+        term = (log_factorial(n) - log_factorial(k) - log_factorial(n - k) + k * rate.ln() + (n - k) * (1 - rate).ln()).exp()
+        total = Decimal(0)
+        for i in range(k, k - 40_000, -1):
+            total += term
+            term *= Decimal(i) / (n - i + 1) * (1 - rate) / rate
+    found = spark.range(1).select(quality.at_most(F.lit(k), F.lit(n), 0.02 / 3)).first()[0]
+    assert found == pytest.approx(float(total), rel=1e-9)
+
+
 def test_near_duplicates(spark):
     base = words(1, 300)
     texts = [base, base, base.replace("w1 ", "w2 ", 1), words(2, 300), "", None, "two words", "TWO  words", words(3, 300)]
@@ -245,6 +264,38 @@ def test_benchmark_passages(spark, monkeypatch):
     assert decontamination.find_benchmark_passages(frame(spark, enumerate(texts)), benchmark.limit(0)).where("size(hit) > 0").isEmpty()
 
 
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_benchmark_passages_equal_all_windows(spark, broadcast):
+    """Against every window of every item, with a prompt that most texts and items share."""
+    rng = random.Random(5)
+    prompt = "Answer the question below with one of these four letters ONLY"
+    some = lambda n: " ".join(rng.choice("abcde") for _ in range(n))
+    items = [(i, f"{prompt} {some(rng.randrange(14))}" if i % 3 else some(rng.randrange(12))) for i in range(40)] + [(None, some(11)), (3, None), (4, prompt)]
+    texts = [f"{some(rng.randrange(30))} {prompt if i % 4 else ''}, {some(rng.randrange(30))}" for i in range(60)] + ["", None]
+    words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+    windows = {}
+    for item, text in items:
+        own = words(text)
+        for at in range(max(len(own) - 9, min(len(own), 1))):
+            windows.setdefault(tuple(own[at : at + 10]), set()).add(item)
+    expected = {}
+    for i, text in enumerate(texts):
+        own, hit, named = words(text), set(), set()
+        for length in {len(window) for window in windows}:
+            for at in range(len(own) - length + 1):
+                if tuple(own[at : at + length]) in windows:
+                    hit |= set(range(at, at + length))
+                    named |= windows[tuple(own[at : at + length])]
+        expected[i] = (len(own), sorted(hit), sorted(str(item) for item in named if item is not None))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        found = decontamination.find_benchmark_passages(frame(spark, enumerate(texts)), spark.createDataFrame(items, "item_id long, text string"), 10)
+        assert {row.doc_id: (row.n_words, row.hit, row["items"]) for row in found.collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_secrets(spark):
     # All credentials here are made up for the test.
     common, own = "Zx9-example-key-0000000", "Qw7-private-key-1111111"
