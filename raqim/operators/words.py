@@ -89,7 +89,7 @@ def distinctive_words(counts: DataFrame) -> DataFrame:
         seen = F.col(f"{label}_count")
         return F.when(seen > 0, seen * F.log(seen * both_totals / (F.col(f"{label}_total") * both_counts))).otherwise(F.lit(0.0))
 
-    more = F.expr("cast(ai_count as double) * human_total - cast(human_count as double) * ai_total")
+    more = F.expr("cast(ai_count as decimal(19,0)) * human_total - cast(human_count as decimal(19,0)) * ai_total")
     return both.withColumn("totals", totals).select("*", "totals.*").select(
         "word",
         *[f"{label}_count" for label in LABELS],
