@@ -172,3 +172,13 @@ def verdict_words(spark: SparkSession, data_dir: str) -> DataFrame:
     split_df = split_valid(spark, data_dir)
     model = mdl.fit_detector(split_part(split_df, "train"), "svm")
     return explain.verdict_words(model, split_part(split_df, "test"))
+
+
+def detector_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detectors' test metrics with their confidence ranges."""
+    return jobs.detector_confidence(spark, table_path(data_dir, "labeled_texts"), work_dir(spark, "confidence"))
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear detector's test scores as probabilities."""
+    return jobs.calibrated_scores(spark, table_path(data_dir, "labeled_texts"), work_dir(spark, "calibrated-scores"))

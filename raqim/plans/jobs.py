@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raqim.operators import attribution
+from raqim.operators import attribution, calibration
 from raqim.operators import corpus as corpus_ops
 from raqim.operators import evaluation
 from raqim.operators import lexicon as lex
@@ -326,6 +326,34 @@ def language_model_detector(spark: SparkSession, input_path: str, output_path: s
     return _write_and_read(attribution.language_model_verdicts(_part(split_df, "train"), _part(split_df, "test")), output_path)
 
 
+def detector_confidence(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Test metrics of the three detectors, each with the range in which it would
+    lie for 95 % of test sets drawn like this one."""
+    require_writable(spark, output_path)
+    split_df = corpus_ops.split_corpus(_valid_input(spark, input_path))
+    scored_all, models = evaluation.score_all(_part(split_df, "train"), _part(split_df, "test"))
+    out = None
+    for name, model in models.items():
+        ranges = calibration.confidence_ranges(evaluation.one_model(scored_all, name), mdl.class_labels(model)[1])
+        rows = ranges.select(F.lit(name).alias("model"), "*")
+        out = rows if out is None else out.unionByName(rows)
+    return _write_and_read(out, output_path)
+
+
+def calibrated_scores(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Test texts with the linear SVM's margin toward machine-written text, and the
+    probability that it stands for among the validation texts."""
+    require_writable(spark, output_path)
+    split_df = corpus_ops.split_corpus(_valid_input(spark, input_path))
+    model = mdl.fit_detector(_part(split_df, "train"), "svm")
+    held_out = mdl.predict(model, split_df.filter(F.col("split") != "train"), keep=("doc_id", "label", "split"))
+    staged = work_dir(spark, "held-out-scores")
+    held_out.select("doc_id", "label", "split", mdl.score_toward(model, "ai").alias("machine_score")).write.parquet(staged)
+    scores = spark.read.parquet(staged)
+    judged = calibration.calibrate(_part(scores, "validation"), _part(scores, "test"), "ai", "machine_score")
+    return _write_and_read(judged.drop("split").withColumnRenamed("probability", "probability_ai"), output_path)
+
+
 # ------------------------------------------------------------- command line
 
 _CSV_JOBS = {
@@ -345,6 +373,8 @@ _CSV_JOBS = {
     "false_alarm_threshold": false_alarm_threshold,
     "unseen_generator_test": unseen_generator_test,
     "language_model_detector": language_model_detector,
+    "detector_confidence": detector_confidence,
+    "calibrated_scores": calibrated_scores,
 }
 _LEXICON_JOBS = {"verb_report": verb_report, "entity_report": entity_report, "feature_set_comparison": feature_set_comparison}
 
