@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 
 from raqim.operators.models import load_model
 from raqim.plans import jobs as batch
-from raqim.session import build_session
+from raqim.session import build_session, work_dir
 from raqim.sources.outputs import require_writable
-from raqim.streaming.pipelines import ROW_KEY, drain, machine_share_by_hour, score_deliveries, score_stream, start_append
+from raqim.streaming.pipelines import ROW_KEY, drain, machine_share_by_hour, score_deliveries, score_stream, share_alarms, start_append
 from raqim.streaming.progress import name_files, record_progress
 from raqim.streaming.source import LANDED_SCHEMA, read_text_stream
 
@@ -78,6 +78,23 @@ def hourly_machine_share(
     return machine_share_by_hour(drain(score_deliveries(load_model(model_path), stream), output_path, checkpoint))
 
 
+def machine_share_alarms(
+    spark: SparkSession,
+    model_path: str,
+    input_path: str,
+    output_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 100,
+    schema: T.StructType = LANDED_SCHEMA,
+) -> DataFrame:
+    """Score the new files in ``input_path`` as ``hourly_machine_share`` does, and
+    return the hours after the first week with an alarm wherever the share of
+    machine-written text has shifted."""
+    hours, staged = hourly_machine_share(spark, model_path, input_path, output_path, checkpoint, max_files_per_trigger, schema), work_dir(spark, "hours")
+    hours.write.parquet(staged)
+    return share_alarms(spark.read.parquet(staged))
+
+
 def label_text_detector(
     spark: SparkSession, corpus_path: str, input_path: str, output_path: str, schema: T.StructType, max_files_per_trigger: int = 100
 ) -> DataFrame:
@@ -113,6 +130,7 @@ def main(argv: list[str] | None = None) -> int:
     )
     parser.add_argument("--progress", help="Parquet folder that progress reports are appended to")
     parser.add_argument("--by-hour", action="store_true", help="report the machine-written share per hour instead of scores")
+    parser.add_argument("--alarms", action="store_true", help="report the hours in which the machine-written share left its early level")
     parser.add_argument("--corpus", help="labelled CSV to train on first; --model and --checkpoint are then made under --output")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
@@ -123,8 +141,10 @@ def main(argv: list[str] | None = None) -> int:
     schema = T.StructType([known.get(name, T.StructField(name, T.StringType())) for name in args.columns.split(",")])
     if args.corpus:
         out = label_text_detector(spark, args.corpus, args.input, args.output, schema, args.max_files_per_trigger)
-    elif args.by_hour:
-        out = hourly_machine_share(spark, args.model, args.input, args.output, args.checkpoint, args.max_files_per_trigger, schema)
+    elif args.by_hour or args.alarms:
+        report = machine_share_alarms if args.alarms else hourly_machine_share
+        out = report(spark, args.model, args.input, args.output, args.checkpoint, args.max_files_per_trigger, schema)
+        out = out.where("alarm is not null") if args.alarms else out
         out.orderBy("hour").show(24, truncate=False)
     else:
         out = stream_prediction(

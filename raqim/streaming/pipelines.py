@@ -9,8 +9,9 @@ appends identical rows), and readers take each key's latest row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,6 +164,45 @@ def machine_share_by_hour(scored: DataFrame, machine: str = "ai", resent: str =
     return per_hour.withColumn("ai_share", F.col("predicted_ai") / F.col("texts"))
 
 
+def share_alarms(hours: DataFrame, settle: str = "7 days", slack: float = 0.05, limit: float = 10.0) -> DataFrame:
+    """When the machine-written share of the arriving texts left its early level:
+    ``hour, texts, predicted_ai, level, rise, fall, alarm``, from
+    ``machine_share_by_hour``.
+
+    ``level`` is the share of the hours that start within ``settle`` of the first;
+    each later hour has a row.  ``rise`` and ``fall`` add up how many texts too
+    many or too few were judged machine-written, beyond ``slack`` of all texts, and
+    never go below 0.  One that passes ``limit`` gives the alarm ``rise`` or ``fall``,
+    and both start again at 0.
+
+    The sums run over the hours and not over micro-batches, so a late file or a
+    restart gives what one run over all files would.  They need the hours in one
+    task, of which a year has 8,760 however many texts arrive.  Pass a written table, as
+    it is read several times."""
+    settled = hours.agg((F.min("hour") + F.expr(f"interval {settle}")).alias("at")).scalar()
+    early = F.col("hour") < F.col("settled")
+    hours = hours.withColumn("settled", settled)
+    level = hours.where(early).agg(F.sum("predicted_ai") / F.sum("texts")).scalar()
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rise = fall = 0.0
+        for batch in batches:
+            sums = []
+            for texts, machine, usual in zip(batch["texts"], batch["predicted_ai"], batch["level"]):
+                rise = max(0.0, rise + machine - (usual + slack) * texts)
+                fall = max(0.0, fall + (usual - slack) * texts - machine)
+                alarm = "rise" if rise > limit else "fall" if fall > limit else None
+                sums.append((rise, fall, alarm))
+                if alarm:
+                    rise = fall = 0.0
+            yield batch.join(pd.DataFrame(sums, index=batch.index, columns=["rise", "fall", "alarm"]))
+
+    later = hours.where(~early).select("hour", "texts", "predicted_ai", level.alias("level"))
+    return later.repartition(1).sortWithinPartitions("hour").mapInPandas(
+        add_up, "hour timestamp, texts long, predicted_ai long, level double, rise double, fall double, alarm string"
+    )
+
+
 # ---------------------------------------------------------------------- sinks
 
 

@@ -1,6 +1,8 @@
 """Streams over small made-up landing files: equal to batch, restart-safe."""
 
 import os
+from datetime import datetime, timedelta
+from random import Random
 
 import pytest
 
@@ -173,3 +175,28 @@ def test_style_windows_keep_late_texts(spark, tmp_path):
     stream = read_text_stream(spark, str(landing), max_files_per_trigger=1)
     totals = sp.running_totals(sp.style_by_arrival(stream), str(tmp_path / "t"), str(tmp_path / "c"), ["window_start", "window_end"])
     assert sum(r["texts"] for r in totals.collect()) == 3
+
+
+def test_alarms_follow_the_running_sums(spark):
+    """Hours in any order, with gaps; the share rises in week three and falls in week five."""
+    random, start = Random(7), datetime(2024, 1, 1)
+    hours = []
+    for i in sorted(random.sample(range(24 * 42), 700)):
+        texts = random.randrange(1, 30)
+        share = {2: 0.6, 4: 0.1}.get(i // (24 * 7), 0.3)
+        hours.append((start + timedelta(hours=i), texts, sum(random.random() < share for _ in range(texts))))
+    early = [row for row in hours if row[0] < hours[0][0] + timedelta(days=7)]
+    level = sum(row[2] for row in early) / sum(row[1] for row in early)
+    expected, rise, fall = [], 0.0, 0.0
+    for hour, texts, machine in hours[len(early) :]:
+        rise, fall = max(0, rise + machine - (level + 0.05) * texts), max(0, fall + (level - 0.05) * texts - machine)
+        alarm = "rise" if rise > 10 else "fall" if fall > 10 else None
+        expected.append((hour, texts, machine, alarm, round(rise, 6), round(fall, 6)))
+        if alarm:
+            rise = fall = 0.0
+    random.shuffle(hours)
+    table = spark.createDataFrame(hours, "hour timestamp, texts long, predicted_ai long").repartition(4)
+    found = [(r.hour, r.texts, r.predicted_ai, r.alarm, round(r.rise, 6), round(r.fall, 6)) for r in sp.share_alarms(table).orderBy("hour").collect()]
+    assert found == expected and {row[3] for row in found} == {"rise", "fall", None}
+    assert sp.share_alarms(table.limit(0)).isEmpty()
+    assert sp.share_alarms(spark.createDataFrame(hours[:1], table.schema)).isEmpty()
