@@ -127,10 +127,11 @@ def split_corpus(
     weights: Sequence[float] = (0.70, 0.15, 0.15),
     seed: int = 42,
     method: str = "hash",
+    by: str = "text",
 ) -> DataFrame:
     """Add ``split`` (train, validation or test).
 
-    The default hash method depends only on the text, so equal texts always
+    The default hash method depends only on the column ``by``, so equal texts always
     share a split and the result does not depend on partitioning.  ``random``
     is Spark's seeded random split, whose result depends on partitioning.
     """
@@ -144,7 +145,7 @@ def split_corpus(
     total = sum(weights)
     train_cut = round(100 * weights[0] / total)
     validation_cut = round(100 * (weights[0] + weights[1]) / total)
-    bucket = split_bucket("text", seed)
+    bucket = split_bucket(by, seed)
     split = (
         F.when(bucket < train_cut, F.lit("train"))
         .when(bucket < validation_cut, F.lit("validation"))

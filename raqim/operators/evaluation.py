@@ -15,6 +15,7 @@ from pyspark.util import inheritable_thread_target
 from raqim.operators import metrics
 from raqim.operators import models as mdl
 from raqim.operators.common import count_where
+from raqim.operators.corpus import split_corpus
 from raqim.operators.vectorize import hashing_tf, tokenizer
 from raqim.session import work_dir
 
@@ -171,3 +172,38 @@ def leave_one_origin_out(
     for row in rest:
         first = first.unionByName(row)
     return first
+
+
+def compare_splits(labeled: DataFrame, record: str = "record_id", positive: str = "human") -> DataFrame:
+    """How much a detector's test result owes to texts of the same record in training.
+
+    ``labeled`` holds ``label, text`` and the column ``record``.  It is split once by
+    text and once by whole records, and each time a linear SVM is fitted on the train
+    rows and scores the test rows: ``split_by`` (``text`` or ``record``),
+    ``train_rows, test_rows``, the test rows whose record or text training has too
+    (``shared_records``, ``shared_texts``), ``accuracy, f1, roc_auc``.  Pass a
+    written table, as it is read several times."""
+    spark = labeled.sparkSession
+
+    def split_by(name: str) -> DataFrame:
+        split_df = split_corpus(labeled, by=record if name == "record" else "text")
+        train, test = (split_df.filter(F.col("split") == part) for part in ("train", "test"))
+        model = mdl.fit_detector(train, "svm")
+        path = work_dir(spark, "split-scores")
+        mdl.predict(model, test, keep=("label",)).withColumn("score", mdl.score_toward(model, positive)).write.parquet(path)
+        scored = spark.read.parquet(path)
+
+        def shared(column: str) -> DataFrame:
+            return test.join(train.select(column).distinct(), column, "left_semi")
+
+        counted = {"train_rows": train, "test_rows": test, "shared_records": shared(record), "shared_texts": shared("text")}
+        return spark.range(1).select(
+            F.lit(name).alias("split_by"),
+            *[rows.agg(F.count("*")).scalar().alias(column) for column, rows in counted.items()],
+            metrics.accuracy(scored).scalar().alias("accuracy"),
+            metrics.weighted_f1(scored).scalar().alias("f1"),
+            metrics.roc_auc(scored, positive).scalar().alias("roc_auc"),
+        )
+
+    by_text, by_record = _together(spark, split_by, ("text", "record"))
+    return by_text.unionByName(by_record)

@@ -182,3 +182,8 @@ def detector_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear detector's test scores as probabilities."""
     return jobs.calibrated_scores(spark, table_path(data_dir, "labeled_texts"), work_dir(spark, "calibrated-scores"))
+
+
+def record_split_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the detector's test result owes to texts of the same record in training."""
+    return jobs.record_split_test(spark, table_path(data_dir, "abstract_records"), work_dir(spark, "record-split"))

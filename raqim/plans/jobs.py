@@ -319,6 +319,16 @@ def unseen_generator_test(spark: SparkSession, input_path: str, output_path: str
     return _write_and_read(evaluation.leave_one_origin_out(spark.read.parquet(staged), generated), output_path)
 
 
+def record_split_test(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet") -> DataFrame:
+    """Split the raw records' texts by text and by whole records, and compare the
+    linear SVM's test results: the difference is what it owes to having seen other texts
+    of the same record."""
+    require_writable(spark, output_path)
+    staged = work_dir(spark, "labeled-records")
+    corpus_ops.label_raw_records(spark.read.format(input_format).load(input_path)).write.parquet(staged)
+    return _write_and_read(evaluation.compare_splits(spark.read.parquet(staged)), output_path)
+
+
 def language_model_detector(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Judge each test text by which label's word-pair model it surprises less."""
     require_writable(spark, output_path)
@@ -373,6 +383,7 @@ _CSV_JOBS = {
     "false_alarm_threshold": false_alarm_threshold,
     "unseen_generator_test": unseen_generator_test,
     "language_model_detector": language_model_detector,
+    "record_split_test": record_split_test,
     "detector_confidence": detector_confidence,
     "calibrated_scores": calibrated_scores,
 }

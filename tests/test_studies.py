@@ -47,6 +47,14 @@ def test_left_out_generators(spark, sf001_dir):
     assert all(r["false_alarms"] <= r["test_human"] and r["detected"] <= r["test_ai"] and r["roc_auc"] > 0.6 for r in rows)
 
 
+def test_splits_by_text_and_by_record(spark, sf001_dir):
+    rows = {r["split_by"]: r for r in detectors.record_split_test(spark, sf001_dir).collect()}
+    assert rows.keys() == {"text", "record"}
+    assert rows["record"]["shared_records"] == 0 < rows["text"]["shared_records"]
+    assert rows["text"]["shared_texts"] == 0
+    assert all(r["train_rows"] > r["test_rows"] > 0 and r["roc_auc"] > 0.6 for r in rows.values())
+
+
 def test_feature_sets(spark, sf001_dir):
     rows = {r["features"]: r for r in detectors.feature_set_comparison(spark, sf001_dir).collect()}
     assert rows.keys() == {"style", "tfidf", "both"}
