@@ -200,3 +200,14 @@ def test_alarms_follow_the_running_sums(spark):
     assert found == expected and {row[3] for row in found} == {"rise", "fall", None}
     assert sp.share_alarms(table.limit(0)).isEmpty()
     assert sp.share_alarms(spark.createDataFrame(hours[:1], table.schema)).isEmpty()
+
+
+def test_state_lies_in_the_partitions_asked_for(spark, tmp_path):
+    landing, usual = str(tmp_path / "in"), spark.conf.get("spark.sql.shuffle.partitions")
+    _land(landing, FILES)
+    for partitions in (1, 3):
+        out, checkpoint = str(tmp_path / f"out{partitions}"), str(tmp_path / f"ck{partitions}")
+        totals = sp.running_totals(sp.label_counts(read_text_stream(spark, landing, max_files_per_trigger=2)), out, checkpoint, ["label"], partitions)
+        assert {row.label: row.rows for row in totals.collect()} == {"ai": 3, "human": 3, "AI": 2, None: 1}
+        assert len([name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]) == partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
