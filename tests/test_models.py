@@ -137,3 +137,10 @@ def test_shares_of_words_add_up_to_the_score(spark):
         assert sum(row.share for row in found) + found[0].intercept == pytest.approx(scores[doc_id]) == found[0].score
     assert {row.token: row.occurrences for row in by_text[1]} == {"كلمة": 1, "آلة": 1, "": 1, "نص1": 2}
     assert len({(row.bucket, round(row.share / row.occurrences, 12)) for row in words}) == len({row.bucket for row in words})
+
+
+def test_larger_training_sets_get_more_partitions(spark):
+    train = spark.range(35_000).selectExpr("'ai' AS label", "cast(id AS string) AS text")
+    chosen, _ = mdl.fitting_rows(train, partitions=2)
+    assert chosen.rdd.getNumPartitions() == 4
+    assert mdl.fitting_rows(train.limit(100), partitions=2)[0].rdd.getNumPartitions() == 2
