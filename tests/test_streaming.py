@@ -211,3 +211,13 @@ def test_state_lies_in_the_partitions_asked_for(spark, tmp_path):
         assert {row.label: row.rows for row in totals.collect()} == {"ai": 3, "human": 3, "AI": 2, None: 1}
         assert len([name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]) == partitions
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_listing_takes_a_task_per_core_unless_set(spark, tmp_path):
+    limit = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    _land(str(tmp_path), FILES)
+    for given, kept in (("10000", str(spark.sparkContext.defaultParallelism)), ("77", "77")):
+        spark.conf.set(limit, given)
+        read_text_stream(spark, str(tmp_path))
+        assert spark.conf.get(limit) == kept
+    spark.conf.unset(limit)
