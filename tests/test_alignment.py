@@ -2,7 +2,9 @@
 
 import random
 
-from raqim.operators.alignment import borrowed_passages, closest_passages
+import numpy as np
+
+from raqim.operators.alignment import align_pairs, borrowed_passages, closest_passages
 
 
 def score_by_hand(a, b):
@@ -36,6 +38,17 @@ def test_scores_and_places():
         assert closest_passages(a, a)[0] == 2 * len(a)
 
 
+def test_pairs_of_all_lengths_are_aligned_together():
+    draw = random.Random(7)
+    texts = [[[draw.randrange(6) for _ in range(draw.choice([0, 1, 9, 70]))] for _ in range(300)] for _ in range(2)]
+    words = np.array([word for side in texts for text in side for word in text])
+    scores, *places = align_pairs(words, *(np.array([len(text) for text in side]) for side in texts))
+    for i, (a, b) in enumerate(zip(*texts)):
+        assert scores[i] == score_by_hand(a, b)
+        if scores[i]:
+            assert (scores[i], *(place[i] for place in places)) == closest_passages(a, b)
+
+
 def test_passages_of_rows(spark):
     rows = [(1, "x a b c d e", "a b q c d y"), (2, "a", None), (None, "", "b"), (4, "p q", "r s")]
     pairs = spark.createDataFrame(rows, "record_id long, text string, original string")
