@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raqim.functions.text import bigrams, tokens
-from raqim.operators.common import LABELS, with_all_labels
+from raqim.operators.common import LABELS, in_small_tasks, with_all_labels
+
+# Texts whose word pairs one task counts before the shuffle.  Most pairs are rare, so it
+# holds nearly all of them: some 20 KB for an abstract.
+PAIR_TEXTS_PER_TASK = 10_000
 
 
 def word_counts(corpus: DataFrame, by_label: bool = False) -> DataFrame:
@@ -25,7 +29,8 @@ def bigram_counts(corpus: DataFrame, by_label: bool = False) -> DataFrame:
     """Frequencies of adjacent token pairs within documents, written
     'first second' (``[label,] bigram, count``)."""
     keys = ["label"] if by_label else []
-    pairs = corpus.select(*keys, F.explode(bigrams(tokens("text"))).alias("bigram"))
+    texts = in_small_tasks(corpus.select(*keys, "text"), PAIR_TEXTS_PER_TASK)
+    pairs = texts.select(*keys, F.explode(bigrams(tokens("text"))).alias("bigram"))
     return pairs.groupBy(*keys, "bigram").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -5,6 +5,7 @@ import math
 
 from raqim.functions.patterns import WHITE_SPACE_CHARS
 from raqim.operators import words
+from raqim.operators.common import in_small_tasks
 from raqim.operators.corpus import clean_corpus
 from tests.conftest import corpus_frame
 
@@ -35,6 +36,17 @@ def test_word_and_bigram_counts(spark):
     assert by_label == {("ai", "a b"): 1, ("ai", "b a"): 1, ("human", "a b"): 1}
 
 
+def test_word_pairs_are_counted_in_small_tasks(spark, monkeypatch):
+    texts = spark.createDataFrame([(i, "ai", f"a b {i}") for i in range(60)], "doc_id long, label string, text string").coalesce(1)
+    monkeypatch.setattr(words, "PAIR_TEXTS_PER_TASK", 5)
+    assert in_small_tasks(texts, 5).rdd.getNumPartitions() == 12
+    assert in_small_tasks(texts, 50).rdd.getNumPartitions() == 1
+    counts = words.bigram_counts(texts)
+    assert "RoundRobinPartitioning(12)" in counts._jdf.queryExecution().toString()
+    assert {row.bigram: row["count"] for row in counts.collect()} == {"a b": 60} | {f"b {i}": 1 for i in range(60)}
+
+
+
 def test_top_words_ties_by_code_point(spark):
     counts = spark.createDataFrame(
         [("ai", "b", 5), ("ai", "a", 5), ("ai", "c", 7), ("ai", "d", 1), ("human", "z", 2)],
