@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from decimal import Decimal, localcontext
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,16 @@ def test_repeated_strings_of_repeated_rows_and_empty_tables(spark):
     assert substrings.remove_repeated_strings(frame(spark, []), 128).count() == 0
 
 
+def test_few_segments_are_sorted_at_once():
+    core = [group for group in range(400) for _ in range(3)] + [400] * 50 + [401]
+    batches = pa.table({"core": core}).to_batches(max_chunksize=700)
+    tables = [table.column("core").to_pylist() for table in substrings.whole_groups(iter(batches), 20)]
+    assert sum(tables, []) == core
+    assert all(a[-1] != b[0] for a, b in zip(tables, tables[1:]))  # no group is split
+    assert max(len(table) for table in tables if 400 not in table) <= 40
+    assert list(substrings.whole_groups(iter([]))) == []
+
+
 def test_repeated_passages(spark):
     draw = [words(seed, 8) for seed in range(60)]
     passage = draw[:12]
